@@ -1,0 +1,186 @@
+"""Exact global ranks, row numbers, running totals and quantile buckets at any scale.
+
+A window with no ``partitionBy`` sorts the whole table in one task. Instead, rows are cut into
+ranges of the sort key, each range is sorted by its own task, and per-range totals are added as
+offsets:
+
+1. Split points are sampled once and frozen as literals, so a range id depends on the key alone
+   and a recomputed task puts every row back into the same range.
+2. ``range_id`` = number of split points at or below the key (a balanced tree of comparisons).
+3. Weights are summed per range (a tiny aggregate), and their running sums become offsets.
+4. A window partitioned by ``range_id`` adds the running total within the range.
+
+Ties are collapsed before ranking (one row per distinct value, weighted by its count), so a value
+shared by a third of all rows is still one row of the sort. Row numbers split on the value and a
+unique tie-break, so a common value is spread over many ranges.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Rows one task sorts in a range. Ranges are sized from the row count, so this bounds task size.
+ROWS_PER_RANGE = 2_000_000
+MAX_RANGES = 20_000
+SAMPLES_PER_RANGE = 40
+# A rank table with at most this many rows is broadcast to the rows it ranks.
+BROADCAST_ROWS = 1_000_000
+SEED = 20240601
+
+_RANGE = "_vl_range"
+_WEIGHT = "_vl_weight"
+
+
+def _key_ge(keys: list[Column], split: tuple) -> Column:
+    """Lexicographic ``keys >= split``."""
+    cond = None
+    for key, value in reversed(list(zip(keys, split))):
+        lit = F.lit(value)
+        cond = (key >= lit) if cond is None else ((key > lit) | ((key == lit) & cond))
+    return cond
+
+
+def range_id(keys: list[Column], splits: list[tuple]) -> Column:
+    """Number of split points at or below the key, by binary search over literal split points."""
+    def build(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(_key_ge(keys, splits[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
+    return build(0, len(splits))
+
+
+def _sample_splits(df: DataFrame, order_cols: list[str], n_ranges: int, rows: int) -> list[tuple]:
+    fraction = min(1.0, n_ranges * SAMPLES_PER_RANGE / max(rows, 1))
+    sample = sorted(tuple(r) for r in df.select(*order_cols).sample(False, fraction, SEED).collect())
+    if not sample:
+        return []
+    splits = []
+    for i in range(1, n_ranges):
+        candidate = sample[min(len(sample) - 1, (i * len(sample)) // n_ranges)]
+        if not splits or candidate > splits[-1]:
+            splits.append(candidate)
+    return splits
+
+
+def running_totals(df: DataFrame, order_cols: list[str], weight_col: str | None = None,
+                   out_col: str = "rows_before", rows: int | None = None,
+                   rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``out_col`` = total weight of all rows that sort strictly before each row.
+
+    Rows must be unique on ``order_cols`` and free of NULLs there. ``weight_col`` defaults to 1
+    per row. ``rows`` is the row count when already known.
+    """
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    if rows is None:
+        rows = df.count()
+    n_ranges = max(1, min(MAX_RANGES, math.ceil(rows / rows_per_range)))
+    splits = _sample_splits(df, order_cols, n_ranges, rows) if n_ranges > 1 else []
+    keys = [F.col(c) for c in order_cols]
+    ranged = df.withColumn(_RANGE, range_id(keys, splits) if splits else F.lit(0))
+    if splits:
+        per_range = dict(ranged.groupBy(_RANGE).agg(F.sum(weight).alias("w")).collect())
+        offsets, acc = [], 0
+        for i in range(len(splits) + 1):
+            offsets.append(acc)
+            acc += int(per_range.get(i) or 0)
+        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_RANGE) + 1)
+    else:
+        offset = F.lit(0).cast("long")
+    before = Window.partitionBy(_RANGE).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long") + offset
+    return ranged.withColumn(out_col, total).drop(_RANGE)
+
+
+@dataclass
+class RankTable:
+    """Rank of each distinct (group, value): ``rank`` is SQL RANK() and ``n`` the group size."""
+
+    df: DataFrame
+    keys: list[str]
+    rows: int
+
+    def attach(self, target: DataFrame) -> DataFrame:
+        """Left-join ranks onto ``target``; broadcast only when the table is provably small."""
+        table = F.broadcast(self.df) if self.rows <= BROADCAST_ROWS else self.df
+        return target.join(table, on=self.keys, how="left")
+
+
+def _group_offsets(ranked: DataFrame, groups: list[str], weight: Column, rank_col: str,
+                   n_col: str) -> DataFrame:
+    """Turn global positions into positions within each group, and add each group's size."""
+    stats = ranked.groupBy(*groups).agg(F.min("_vl_before").alias("_vl_start"),
+                                        F.sum(weight).cast("long").alias(n_col))
+    group_rows = stats.count()
+    stats = F.broadcast(stats) if group_rows <= BROADCAST_ROWS else stats
+    return (ranked.join(stats, on=groups, how="inner")
+            .withColumn(rank_col, (F.col("_vl_before") - F.col("_vl_start") + 1).cast("long"))
+            .drop("_vl_before", "_vl_start"))
+
+
+def value_ranks(df: DataFrame, value: str, groups: list[str] | tuple[str, ...] = (),
+                rank_col: str = "rank", n_col: str = "n",
+                rows_per_range: int = ROWS_PER_RANGE) -> RankTable:
+    """SQL ``RANK()`` of ``value`` ascending (ties share the lowest rank) within ``groups``.
+
+    Returns one row per distinct non-NULL (groups, value) with the rank and the number of
+    non-NULL values in the group.
+    """
+    groups = list(groups)
+    counted = (df.filter(F.col(value).isNotNull())
+               .groupBy(*groups, value).agg(F.count(F.lit(1)).alias(_WEIGHT)))
+    stats = counted.agg(F.count(F.lit(1)).alias("k"), F.sum(_WEIGHT).alias("n")).first()
+    rows, total = int(stats["k"]), int(stats["n"] or 0)
+    ranked = running_totals(counted, groups + [value], _WEIGHT, "_vl_before", rows, rows_per_range)
+    if groups:
+        ranked = _group_offsets(ranked, groups, F.col(_WEIGHT), rank_col, n_col)
+    else:
+        ranked = (ranked.withColumn(rank_col, F.col("_vl_before") + 1)
+                  .withColumn(n_col, F.lit(total).cast("long")).drop("_vl_before"))
+    return RankTable(ranked.drop(_WEIGHT), groups + [value], rows)
+
+
+def row_numbers(df: DataFrame, value: str, tie_cols: list[str], groups: list[str] | tuple = (),
+                rank_col: str = "row_number", n_col: str = "n",
+                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """SQL ``ROW_NUMBER()`` ordered by ``value`` then ``tie_cols`` within ``groups``.
+
+    ``(groups, value, tie_cols)`` must be unique. Rows with a NULL value get NULL.
+    """
+    groups = list(groups)
+    valued = df.filter(F.col(value).isNotNull())
+    missing = df.filter(F.col(value).isNull())
+    rows = valued.count()
+    ranked = running_totals(valued, groups + [value] + list(tie_cols), None, "_vl_before", rows,
+                            rows_per_range)
+    if groups:
+        ranked = _group_offsets(ranked, groups, F.lit(1), rank_col, n_col)
+    else:
+        ranked = (ranked.withColumn(rank_col, F.col("_vl_before") + 1)
+                  .withColumn(n_col, F.lit(rows).cast("long")).drop("_vl_before"))
+    missing = missing.withColumn(rank_col, F.lit(None).cast("long")).withColumn(
+        n_col, F.lit(None).cast("long"))
+    return ranked.unionByName(missing)
+
+
+def quantile_bucket(rank: str | Column, n: str | Column, k: int) -> Column:
+    """Bucket 1..k of a 1-based rank among n values, matching right-closed quantile bins.
+
+    bucket = max(1, (k·(rank − 1) + n − 2) div (n − 1)), and 1 when n = 1. Equal values share a
+    rank and so a bucket. NULL rank gives NULL.
+    """
+    rank = F.col(rank) if isinstance(rank, str) else rank
+    n = F.col(n) if isinstance(n, str) else n
+    numerator = F.lit(k) * (rank - F.lit(1)) + n - F.lit(2)
+    quotient = F.floor(numerator.cast("double") / (n - F.lit(1)).cast("double"))
+    exact = numerator - quotient * (n - F.lit(1))
+    # Correct any rounding of the floating-point quotient so the result is exact integer division.
+    quotient = (F.when(exact < 0, quotient - 1).when(exact >= n - F.lit(1), quotient + 1)
+                .otherwise(quotient))
+    return (F.when(rank.isNull(), F.lit(None))
+            .when(n == F.lit(1), F.lit(1))
+            .otherwise(F.greatest(F.lit(1), quotient)).cast("int"))
