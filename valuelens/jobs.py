@@ -17,7 +17,10 @@ from valuelens.operators import cleaning
 from valuelens.operators.cleaning import clean_lines, outlier_limits, with_line_total
 from valuelens.operators.quantiles import approx_percentiles
 from valuelens.operators.topk import top_k
-from valuelens.plans import audiences, channels, cltv, contacts, profiles, rfm
+from valuelens.models import bgnbd, gamma_gamma
+from valuelens.models.bgnbd import BgNbdParams
+from valuelens.models.gamma_gamma import GammaGammaParams
+from valuelens.plans import audiences, channels, cltv, contacts, predict, profiles, rfm
 from valuelens.session import new_run_dir
 from valuelens.sources import tables
 from valuelens.sources.sinks import export_ids, write_csv, write_table
@@ -233,3 +236,144 @@ contact_has_digit = _contacts_job(contacts.contact_has_digit)
 contact_replace_non_word = _contacts_job(contacts.contact_replace_non_word)
 contact_two_words = _contacts_job(contacts.contact_two_words)
 contact_regex_report = _contacts_job(contacts.contact_regex_report)
+
+
+# ---------------------------------------------------------------- purchase and spend models
+
+# Example parameter sets for the fixed-parameter scoring reports, which let a team compare
+# scores across runs and check fits at scale without refitting.
+EXAMPLE_PURCHASE_PARAMS = BgNbdParams(r=0.243, alpha=4.414, a=0.793, b=2.426)
+EXAMPLE_SPEND_PARAMS = GammaGammaParams(p=6.0, q=4.0, v=15.0)
+
+
+def _summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    summary, _ = predict.prepared_summary(tables.invoice_lines(spark, base_dir))
+    return summary
+
+
+def lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _summary(spark, base_dir)
+
+
+def _persist_params(spark: SparkSession, job: str, row: dict) -> DataFrame:
+    frame = spark.createDataFrame([tuple(row.values())], list(row.keys()))
+    return write_table(frame, f"{new_run_dir(spark, job)}/params")
+
+
+def _purchase_row(fit) -> dict:
+    return {**fit.params.as_dict(), "objective": fit.objective, "customers": fit.customers}
+
+
+def _spend_row(fit) -> dict:
+    return {**fit.params.as_dict(), "objective": fit.objective, "customers": fit.customers}
+
+
+def fit_bgnbd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the purchase model and persist its parameters for scoring jobs."""
+    fit = bgnbd.fit(_summary(spark, base_dir), predict.PURCHASE_PENALIZER)
+    return _persist_params(spark, "fit_bgnbd", _purchase_row(fit)).select(
+        "r", "alpha", "a", "b", "objective", F.col("customers").cast("long"))
+
+
+def fit_gamma_gamma(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the spend model and persist its parameters for scoring jobs."""
+    fit = gamma_gamma.fit(_summary(spark, base_dir), predict.SPEND_PENALIZER)
+    return _persist_params(spark, "fit_gamma_gamma", _spend_row(fit)).select(
+        "p", "q", "v", "objective", F.col("customers").cast("long"))
+
+
+def bgnbd_log_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _summary(spark, base_dir)
+    return s.select("customer_id", bgnbd.log_likelihood(
+        "frequency", "recency_weeks", "age_weeks", EXAMPLE_PURCHASE_PARAMS).alias("log_likelihood"))
+
+
+def gamma_gamma_log_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _summary(spark, base_dir)
+    return s.select("customer_id", gamma_gamma.log_likelihood(
+        "frequency", "monetary", EXAMPLE_SPEND_PARAMS).alias("log_likelihood"))
+
+
+def bgnbd_expected_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _summary(spark, base_dir)
+    return s.select("customer_id", *[predict.purchases(w, EXAMPLE_PURCHASE_PARAMS).alias(name)
+                                     for name, w in predict.FORECAST_WEEKS.items()])
+
+
+def total_expected_purchases(spark: SparkSession, base_dir: str, weeks: int = 12) -> DataFrame:
+    s = _summary(spark, base_dir)
+    return s.agg(F.lit(weeks).alias("weeks"), F.count(F.lit(1)).alias("customers"),
+                 F.coalesce(F.sum(predict.purchases(float(weeks), EXAMPLE_PURCHASE_PARAMS)),
+                            F.lit(0.0)).alias("expected_purchases"))
+
+
+def frequency_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return predict.frequency_calibration(_summary(spark, base_dir), EXAMPLE_PURCHASE_PARAMS)
+
+
+def gamma_gamma_expected_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _summary(spark, base_dir)
+    return s.select("customer_id", gamma_gamma.expected_average_profit(
+        "frequency", "monetary", EXAMPLE_SPEND_PARAMS).alias("expected_average_profit"))
+
+
+def discounted_clv_fixed(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _summary(spark, base_dir)
+    return s.select("customer_id", predict.discounted_clv(
+        EXAMPLE_PURCHASE_PARAMS, EXAMPLE_SPEND_PARAMS).alias("clv"))
+
+
+def _predicted(spark: SparkSession, base_dir: str) -> DataFrame:
+    return predict.predicted_cltv(tables.invoice_lines(spark, base_dir)).scored
+
+
+def predicted_cltv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit both models, persist their parameters and write the forecasts as a CSV result."""
+    run = predict.predicted_cltv(tables.invoice_lines(spark, base_dir))
+    folder = new_run_dir(spark, "predicted_cltv")
+    write_table(spark.createDataFrame([tuple(_purchase_row(run.purchase_fit).values())],
+                                      list(_purchase_row(run.purchase_fit).keys())),
+                f"{folder}/purchase_params")
+    write_table(spark.createDataFrame([tuple(_spend_row(run.spend_fit).values())],
+                                      list(_spend_row(run.spend_fit).keys())),
+                f"{folder}/spend_params")
+    return write_csv(run.scored, f"{folder}/result")
+
+
+def predicted_clv_segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return predict.predicted_segment_profile(_predicted(spark, base_dir))
+
+
+def _top_predicted(spark: SparkSession, base_dir: str, metric: str, columns: list[str], k: int = 10):
+    scored = _predicted(spark, base_dir)
+    ranked = top_k(scored.filter(F.col(metric).isNotNull()),
+                   [F.col(metric).desc(), F.col("customer_id").asc()], k)
+    return ranked.select("top_rank", "customer_id", *columns)
+
+
+def top_predicted_clv(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _top_predicted(spark, base_dir, "clv", ["clv", "expected_purc_3_month", "expected_average_profit"])
+
+
+def top_expected_purchases_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _top_predicted(spark, base_dir, "expected_purc_1_week",
+                          ["expected_purc_1_week", "frequency", "recency_weeks", "age_weeks"])
+
+
+def top_expected_purchases_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _top_predicted(spark, base_dir, "expected_purc_1_month",
+                          ["expected_purc_1_month", "frequency", "recency_weeks", "age_weeks"])
+
+
+def top_expected_average_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _top_predicted(spark, base_dir, "expected_average_profit",
+                          ["expected_average_profit", "frequency", "monetary"])
+
+
+def historical_vs_predicted_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = tables.invoice_lines(spark, base_dir)
+    history = cltv.historical_cltv(lines).select(
+        "customer_id", "total_purchase", "cltv", F.col("segment").alias("value_segment"))
+    predicted = predict.predicted_cltv(lines).scored.select(
+        "customer_id", "clv", F.col("segment").alias("clv_segment"))
+    return history.join(predicted, on="customer_id", how="left")
