@@ -20,8 +20,8 @@ from valuelens.operators.topk import top_k
 from valuelens.models import bgnbd, gamma_gamma
 from valuelens.models.bgnbd import BgNbdParams
 from valuelens.models.gamma_gamma import GammaGammaParams
-from valuelens.plans import audiences, channels, cltv, contacts, predict, profiles, rfm
-from valuelens.session import new_run_dir
+from valuelens.plans import audiences, channels, cltv, contacts, ingest, predict, profiles, rfm
+from valuelens.session import materialize, new_run_dir
 from valuelens.sources import tables
 from valuelens.sources.sinks import export_ids, write_csv, write_table
 
@@ -256,18 +256,26 @@ def lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _persist_params(spark: SparkSession, job: str, row: dict) -> DataFrame:
-    frame = spark.createDataFrame([tuple(row.values())], list(row.keys()))
-    return write_table(frame, f"{new_run_dir(spark, job)}/params")
+    return write_table(_params_frame(spark, row), f"{new_run_dir(spark, job)}/params")
 
 
 def _purchase_row(fit) -> dict:
+    if fit is None:
+        return {"r": None, "alpha": None, "a": None, "b": None, "objective": None, "customers": 0}
     return {**fit.params.as_dict(), "objective": fit.objective, "customers": fit.customers}
 
 
 def _spend_row(fit) -> dict:
+    if fit is None:
+        return {"p": None, "q": None, "v": None, "objective": None, "customers": 0}
     return {**fit.params.as_dict(), "objective": fit.objective, "customers": fit.customers}
 
 
+def _params_frame(spark: SparkSession, row: dict) -> DataFrame:
+    schema = ", ".join(f"{k} {'bigint' if k == 'customers' else 'double'}" for k in row)
+    return spark.createDataFrame([tuple(row.values())], schema)
+
+
 def fit_bgnbd(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the purchase model and persist its parameters for scoring jobs."""
     fit = bgnbd.fit(_summary(spark, base_dir), predict.PURCHASE_PENALIZER)
@@ -327,16 +335,18 @@ def _predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     return predict.predicted_cltv(tables.invoice_lines(spark, base_dir)).scored
 
 
+def _write_fits(spark: SparkSession, folder: str, run) -> None:
+    """Persist both fitted parameter sets next to a prediction result."""
+    for name, row in (("purchase_params", _purchase_row(run.purchase_fit)),
+                      ("spend_params", _spend_row(run.spend_fit))):
+        write_table(_params_frame(spark, row), f"{folder}/{name}")
+
+
 def predicted_cltv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit both models, persist their parameters and write the forecasts as a CSV result."""
     run = predict.predicted_cltv(tables.invoice_lines(spark, base_dir))
     folder = new_run_dir(spark, "predicted_cltv")
-    write_table(spark.createDataFrame([tuple(_purchase_row(run.purchase_fit).values())],
-                                      list(_purchase_row(run.purchase_fit).keys())),
-                f"{folder}/purchase_params")
-    write_table(spark.createDataFrame([tuple(_spend_row(run.spend_fit).values())],
-                                      list(_spend_row(run.spend_fit).keys())),
-                f"{folder}/spend_params")
+    _write_fits(spark, folder, run)
     return write_csv(run.scored, f"{folder}/result")
 
 
@@ -377,3 +387,79 @@ def historical_vs_predicted_value(spark: SparkSession, base_dir: str) -> DataFra
     predicted = predict.predicted_cltv(lines).scored.select(
         "customer_id", "clv", F.col("segment").alias("clv_segment"))
     return history.join(predicted, on="customer_id", how="left")
+
+
+# ---------------------------------------------------------------- landed files
+
+def _ingest_workbooks(spark: SparkSession, base_dir: str, job: str, sheets) -> tuple[DataFrame, str]:
+    """Decode workbooks once into a table, report missing sheets, return the stored lines."""
+    folder = new_run_dir(spark, job)
+    decoded = write_table(ingest.decode_workbooks(tables.source_files(spark, base_dir), sheets),
+                          f"{folder}/decoded")
+    missing = write_table(ingest.missing_sheets(decoded), f"{folder}/missing_sheets")
+    for row in missing.collect():
+        log.warning("workbook %s has no sheet %r", row["path"], row["sheet"])
+    return ingest.workbook_lines(decoded), folder
+
+
+def ingest_invoice_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every landed workbook's sheets into one typed table and report missing sheets."""
+    lines, _ = _ingest_workbooks(spark, base_dir, "ingest_invoice_workbooks", ingest.WORKBOOK_SHEETS)
+    return lines
+
+
+def workbook_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines, folder = _ingest_workbooks(spark, base_dir, "workbook_rfm_segments", [ingest.FIRST_YEAR_SHEET])
+    result = rfm.rfm_segments(ingest.as_invoice_lines(lines, ingest.FIRST_YEAR_SHEET))
+    return write_csv(result, f"{folder}/result")
+
+
+def workbook_historical_cltv(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines, folder = _ingest_workbooks(spark, base_dir, "workbook_historical_cltv", [ingest.FIRST_YEAR_SHEET])
+    result = cltv.historical_cltv(ingest.as_invoice_lines(lines, ingest.FIRST_YEAR_SHEET))
+    return write_csv(result, f"{folder}/result")
+
+
+def workbook_predicted_cltv(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines, folder = _ingest_workbooks(spark, base_dir, "workbook_predicted_cltv", [ingest.SECOND_YEAR_SHEET])
+    run = predict.predicted_cltv(ingest.as_invoice_lines(lines, ingest.SECOND_YEAR_SHEET))
+    _write_fits(spark, folder, run)
+    return write_csv(run.scored, f"{folder}/result")
+
+
+def _ingest_csv(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, str]:
+    folder = new_run_dir(spark, job)
+    rows, rejects = ingest.decode_channel_csv(tables.source_files(spark, base_dir))
+    stored = write_table(rows, f"{folder}/rows")
+    rejected = write_table(rejects, f"{folder}/rejected_lines")
+    log.info("%d malformed CSV lines quarantined in %s/rejected_lines", rejected.count(), folder)
+    return stored, folder
+
+
+def ingest_channel_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load landed shopper CSV exports into one typed table; malformed lines are quarantined."""
+    rows, _ = _ingest_csv(spark, base_dir, "ingest_channel_csv")
+    return rows.select(*ingest.CHANNEL_CSV_COLUMNS)
+
+
+def _csv_prepared(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, str]:
+    rows, folder = _ingest_csv(spark, base_dir, job)
+    prepared, quarantine = channels.prepare_channel_summary(ingest.as_customer_channels(rows))
+    write_table(quarantine, f"{folder}/date_quarantine")
+    return prepared, folder
+
+
+def channel_csv_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    prepared, folder = _csv_prepared(spark, base_dir, "channel_csv_rfm_segments")
+    return write_csv(channels.rfm_from_channels(prepared), f"{folder}/result")
+
+
+def channel_csv_audiences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build both campaign audiences from the CSV exports; each is written as its own id list."""
+    prepared, folder = _csv_prepared(spark, base_dir, "channel_csv_audiences")
+    scored = materialize(channels.rfm_from_channels(prepared))
+    parts = []
+    for name, build in (("new_brand", audiences.new_brand_audience), ("discount", audiences.discount_audience)):
+        written, _ = export_ids(build(prepared, scored), "master_id", f"{folder}/{name}", name)
+        parts.append(written.select(F.lit(name).alias("audience"), "master_id"))
+    return parts[0].unionByName(parts[1])

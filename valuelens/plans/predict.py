@@ -37,11 +37,18 @@ PREDICTED_COLUMNS = ["customer_id", "recency_weeks", "age_weeks", "frequency", "
 PREDICTED_METRICS = PREDICTED_COLUMNS[1:-1]
 
 
+# Placeholder parameters that only give an empty result its column types.
+EMPTY_PURCHASE = BgNbdParams(1.0, 1.0, 0.5, 1.0)
+EMPTY_SPEND = GammaGammaParams(1.0, 2.0, 1.0)
+
+
 @dataclass
 class PredictionRun:
+    """Scored customers and the two fits (``None`` when there was no repeat customer)."""
+
     scored: DataFrame
-    purchase_fit: BgNbdFit
-    spend_fit: GammaGammaFit
+    purchase_fit: BgNbdFit | None
+    spend_fit: GammaGammaFit | None
     limits: dict
 
 
@@ -82,6 +89,9 @@ def predicted_cltv(lines: DataFrame, months: int = CLV_MONTHS,
                    purchase_penalizer: float = PURCHASE_PENALIZER,
                    spend_penalizer: float = SPEND_PENALIZER) -> PredictionRun:
     summary, limits = prepared_summary(lines)
+    if summary.isEmpty():
+        empty = score_customers(summary, EMPTY_PURCHASE, EMPTY_SPEND, months)
+        return PredictionRun(empty.withColumn("segment", F.lit(None).cast("string")), None, None, limits)
     purchase_fit = bgnbd.fit(summary, purchase_penalizer)
     spend_fit = gamma_gamma.fit(summary, spend_penalizer)
     scored = score_customers(summary, purchase_fit.params, spend_fit.params, months)
