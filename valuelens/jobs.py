@@ -20,7 +20,7 @@ from valuelens.operators.topk import top_k
 from valuelens.models import bgnbd, gamma_gamma
 from valuelens.models.bgnbd import BgNbdParams
 from valuelens.models.gamma_gamma import GammaGammaParams
-from valuelens.plans import audiences, channels, cltv, contacts, ingest, predict, profiles, rfm
+from valuelens.plans import approx_rfm, audiences, channels, cltv, contacts, history, ingest, predict, profiles, rfm
 from valuelens.session import materialize, new_run_dir
 from valuelens.sources import tables
 from valuelens.sources.sinks import export_ids, write_csv, write_table
@@ -463,3 +463,21 @@ def channel_csv_audiences(spark: SparkSession, base_dir: str) -> DataFrame:
         written, _ = export_ids(build(prepared, scored), "master_id", f"{folder}/{name}", name)
         parts.append(written.select(F.lit(name).alias("audience"), "master_id"))
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------- RFM over time and markets
+
+def rfm_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.segment_migration(tables.invoice_lines(spark, base_dir))
+
+
+def monthly_rfm_segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.monthly_segment_counts(tables.invoice_lines(spark, base_dir))
+
+
+def country_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.country_rfm_segments(tables.invoice_lines(spark, base_dir))
+
+
+def approx_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx_rfm.approx_rfm_scores(tables.invoice_lines(spark, base_dir))

@@ -33,12 +33,14 @@ def latest_value(df: DataFrame, column: str):
 
 
 def customer_metrics(kept: DataFrame, as_of: dt.datetime | None = None,
-                     offset_days: int = INVOICE_AS_OF_OFFSET_DAYS) -> DataFrame:
+                     offset_days: int = INVOICE_AS_OF_OFFSET_DAYS,
+                     extra: dict | None = None) -> DataFrame:
     """Per customer: last invoice date, recency in days, distinct invoices and exact spend.
 
     ``kept`` are cleaned lines carrying the exact amount column. Without ``as_of``, the analysis
     date is the latest kept invoice date plus ``offset_days``, time of day kept. Customers with
-    spend not above 0 are dropped.
+    spend not above 0 are dropped. ``extra`` maps output names to further per-customer
+    aggregates computed in the same pass.
     """
     if as_of is None:
         latest = latest_value(kept, "invoice_date")
@@ -47,10 +49,11 @@ def customer_metrics(kept: DataFrame, as_of: dt.datetime | None = None,
     per_customer = (kept.groupBy("customer_id")
                     .agg(F.max("invoice_date").alias("last_invoice_date"),
                          F.count_distinct("invoice").alias("frequency"),
-                         F.sum(AMOUNT).alias("_vl_spend"))
+                         F.sum(AMOUNT).alias("_vl_spend"),
+                         *[agg.alias(name) for name, agg in (extra or {}).items()])
                     .filter(F.col("_vl_spend") > 0))
     return per_customer.select(
-        "customer_id", "last_invoice_date",
+        "customer_id", *(extra or {}).keys(), "last_invoice_date",
         elapsed_days("last_invoice_date", as_of_col).alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
         money(F.col("_vl_spend")).alias("monetary"),
