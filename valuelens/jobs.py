@@ -24,6 +24,7 @@ from valuelens.plans import approx_rfm, audiences, channels, cltv, contacts, his
 from valuelens.session import materialize, new_run_dir
 from valuelens.sources import tables
 from valuelens.sources.sinks import export_ids, write_csv, write_table
+from valuelens.streaming import daily_merge
 
 log = logging.getLogger("valuelens")
 
@@ -481,3 +482,12 @@ def country_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_rfm.approx_rfm_scores(tables.invoice_lines(spark, base_dir))
+
+
+# ---------------------------------------------------------------- incremental tables
+
+def rfm_metrics_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the invoice lines day by day (by arrival) into a persistent metrics table."""
+    state = daily_merge.merge_daily(spark, tables.invoice_lines(spark, base_dir),
+                                    new_run_dir(spark, "rfm_metrics_upsert"))
+    return daily_merge.rfm_metrics_table(state)
