@@ -1,0 +1,69 @@
+"""Distributed ranks against pandas, with one range and with many ranges of the sort key."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from valuelens.operators import ranking
+from valuelens.operators.quantiles import exact_percentiles
+from valuelens.operators.ranking import quantile_bucket, row_numbers, running_totals, value_ranks
+
+
+@pytest.fixture(scope="module")
+def frame(spark):
+    rng = np.random.default_rng(5)
+    n = 3000
+    # A hot value (a third of the rows) and many ties, as in real frequency data.
+    values = np.where(rng.random(n) < 0.33, 1, rng.integers(1, 60, n))
+    groups = rng.choice(["A", "B", "C"], n, p=[0.6, 0.3, 0.1])
+    pdf = pd.DataFrame({"id": np.arange(n), "g": groups, "v": values.astype(float)})
+    return pdf, spark.createDataFrame(pdf)
+
+
+@pytest.mark.parametrize("rows_per_range", [ranking.ROWS_PER_RANGE, 97])
+def test_value_ranks_match_pandas(frame, rows_per_range):
+    pdf, df = frame
+    got = value_ranks(df, "v", (), "r", "n", rows_per_range).attach(df).toPandas().set_index("id")
+    expected = pdf.set_index("id")["v"].rank(method="min").astype(int)
+    assert (got["r"].sort_index() == expected.sort_index()).all()
+
+
+@pytest.mark.parametrize("rows_per_range", [ranking.ROWS_PER_RANGE, 97])
+def test_grouped_row_numbers_match_pandas(frame, rows_per_range):
+    pdf, df = frame
+    got = row_numbers(df, "v", ["id"], ["g"], "rn", "n", rows_per_range).toPandas().set_index("id").sort_index()
+    expected = pdf.sort_values(["g", "v", "id"]).groupby("g").cumcount() + 1
+    assert (got["rn"] == expected.sort_index()).all()
+    assert (got["n"] == pdf.groupby("g")["id"].transform("count").sort_index()).all()
+
+
+def test_buckets_match_qcut(spark):
+    rng = np.random.default_rng(9)
+    for n in (2, 3, 7, 50, 501):
+        values = rng.integers(0, max(2, n // 3), n).astype(float)
+        df = spark.createDataFrame(pd.DataFrame({"i": np.arange(n), "v": values}))
+        ranks = value_ranks(df, "v").attach(df)
+        got = ranks.select("i", quantile_bucket("rank", "n", 5).alias("b")).toPandas().sort_values("i")["b"]
+        ranked = pd.Series(values).rank(method="min")
+        try:
+            expected = pd.qcut(ranked, 5, labels=False).to_numpy() + 1
+        except ValueError:
+            continue
+        assert (got.to_numpy() == expected).all()
+
+
+def test_running_totals_weighted(spark):
+    df = spark.createDataFrame([(k, w) for k, w in zip(range(500), range(1, 501))], "k long, w long")
+    got = running_totals(df, ["k"], "w", "before", None, 37).orderBy("k").toPandas()
+    assert (got["before"].to_numpy() == np.concatenate([[0], np.cumsum(np.arange(1, 500))])).all()
+
+
+def test_exact_percentiles_interpolate(spark):
+    values = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0, float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_percentiles(df, "x", [0.25, 0.5, 0.75], rows_per_range=2)
+    clean = pd.Series([v for v in values if v is not None and v == v])
+    for p, value in got.items():
+        assert value == pytest.approx(clean.quantile(p))

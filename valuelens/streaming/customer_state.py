@@ -86,11 +86,13 @@ class CustomerState:
     # ------------------------------------------------------------ merging
 
     def merge(self, lines: DataFrame, version: int | None = None, version_col: str | None = None,
-              cleaned: bool = False) -> list[int]:
+              cleaned: bool = False, batches: list[int] | None = None) -> list[int]:
         """Fold batches of raw invoice lines into the table and commit them in ascending order.
 
         Give either one ``version`` for all of ``lines`` or a ``version_col`` holding each line's
-        batch number. Batches already committed are left out. Returns the batches committed.
+        batch number; ``batches`` names every batch the call covers, so that a batch whose lines
+        are all cleaned away is committed too. Batches already committed are left out. Returns
+        the batches committed.
         """
         markers = self._markers()
         if version is not None and version in markers:
@@ -132,6 +134,7 @@ class CustomerState:
         written = {int(r[0]) for r in stored.select("version").distinct().collect()}
         if version is not None:
             written.add(version)
+        written |= {b for b in (batches or []) if b not in markers}
         for v in sorted(written):
             self._commit(v, attempt)
         return sorted(written)

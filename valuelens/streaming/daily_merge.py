@@ -46,7 +46,7 @@ def merge_daily(spark: SparkSession, lines: DataFrame, root: str,
         return state
     day = F.date_format(F.col(column), "yyyyMMdd").cast("long")
     batch = lines.withColumn("_vl_day", day).filter(F.col("_vl_day").between(pending[0], pending[-1]))
-    committed = state.merge(batch, version_col="_vl_day")
+    committed = state.merge(batch, version_col="_vl_day", batches=pending)
     log.info("merged %d arrival days into %s", len(committed), root)
     return state
 
