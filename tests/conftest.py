@@ -21,7 +21,7 @@ def spark():
     session = build_session("local[4]", "valuelens-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
-        "valuelens.output.dir": f"{scratch}/output",
+        "spark.valuelens.outputDir": f"{scratch}/output",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.operators import cleaning
-from valuelens.operators.cleaning import clean_lines, outlier_limits, with_line_total
+from valuelens.operators.cleaning import clean_lines, with_line_total
 from valuelens.operators.quantiles import approx_percentiles
 from valuelens.operators.topk import top_k
 from valuelens.models import bgnbd, gamma_gamma
@@ -85,10 +85,8 @@ def _prediction_kept(lines: DataFrame) -> DataFrame:
 
 def outlier_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = _prediction_kept(tables.invoice_lines(spark, base_dir))
-    rows = []
-    for c in ("quantity", "price"):
-        lim = outlier_limits(kept, c)
-        rows.append((c, lim["q01"], lim["q99"], lim["low_limit"], lim["up_limit"]))
+    limits = cleaning.outlier_limits_many(kept, ["quantity", "price"])
+    rows = [(c, lim["q01"], lim["q99"], lim["low_limit"], lim["up_limit"]) for c, lim in limits.items()]
     return spark.createDataFrame(rows, "column_name string, q01 double, q99 double, "
                                        "low_limit double, up_limit double")
 
@@ -304,13 +302,14 @@ def gamma_gamma_log_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bgnbd_expected_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = _summary(spark, base_dir)
+    s = predict.with_purchase_series(_summary(spark, base_dir), list(predict.FORECAST_WEEKS.values()),
+                                     EXAMPLE_PURCHASE_PARAMS)
     return s.select("customer_id", *[predict.purchases(w, EXAMPLE_PURCHASE_PARAMS).alias(name)
                                      for name, w in predict.FORECAST_WEEKS.items()])
 
 
 def total_expected_purchases(spark: SparkSession, base_dir: str, weeks: int = 12) -> DataFrame:
-    s = _summary(spark, base_dir)
+    s = predict.with_purchase_series(_summary(spark, base_dir), [float(weeks)], EXAMPLE_PURCHASE_PARAMS)
     return s.agg(F.lit(weeks).alias("weeks"), F.count(F.lit(1)).alias("customers"),
                  F.coalesce(F.sum(predict.purchases(float(weeks), EXAMPLE_PURCHASE_PARAMS)),
                             F.lit(0.0)).alias("expected_purchases"))
@@ -327,7 +326,7 @@ def gamma_gamma_expected_profit(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def discounted_clv_fixed(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = _summary(spark, base_dir)
+    s = predict.with_purchase_series(_summary(spark, base_dir), predict.clv_horizons(), EXAMPLE_PURCHASE_PARAMS)
     return s.select("customer_id", predict.discounted_clv(
         EXAMPLE_PURCHASE_PARAMS, EXAMPLE_SPEND_PARAMS).alias("clv"))
 

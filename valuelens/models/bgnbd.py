@@ -119,9 +119,16 @@ def fit(summary: DataFrame, penalizer: float = 0.001, frequency: str = "frequenc
 
 
 def _hypergeometric_sum(big_a: float, big_b: float, big_c: Column, z: Column) -> Column:
-    """Σ_j u_j with u_0 = 1 and u_(j+1) = u_j·(A+j)(B+j)·z / ((C+j)(j+1)), sized per row."""
+    """Σ_j u_j with u_0 = 1 and u_(j+1) = u_j·(A+j)(B+j)·z / ((C+j)(j+1)), sized per row.
+
+    Term ratios tend to z·(1 + (A+B−C−1)/j); when A+B−C−1 ≤ 0 the terms shrink at least like
+    z^j, so ln(tolerance)/ln(z) terms suffice. Otherwise a margin proportional to the excess
+    covers the slower start.
+    """
+    excess = F.greatest(F.lit(0.0), F.lit(big_a + big_b - 1.0) - big_c)
+    geometric = F.ceil(F.lit(math.log(SERIES_TOLERANCE)) / F.log(z))
     terms = F.least(F.lit(MAX_SERIES_TERMS),
-                    (F.ceil(F.lit(math.log(SERIES_TOLERANCE)) / F.log(z) * F.lit(1.5)) + F.lit(40)).cast("int"))
+                    (geometric * (F.lit(1.0) + excess) + F.lit(20)).cast("int"))
     terms = F.when(z <= F.lit(0.0), F.lit(1)).otherwise(terms)
 
     def step(acc, j):
@@ -143,20 +150,29 @@ def _nudged(params: BgNbdParams) -> BgNbdParams:
     return BgNbdParams(params.r, params.alpha, a, b)
 
 
-def expected_purchases(t: float, x, t_x, age, params: BgNbdParams) -> Column:
-    """Expected purchases in the next ``t`` time units (same unit as t_x and T); E(0) = 0.
+def purchase_series(t: float, x, age, params: BgNbdParams) -> Column:
+    """The hypergeometric sum 2F1(a+b−1−r, a−1; a+b+x−1; t/(α+T+t)) of the forecast.
 
-    Uses the Euler-transformed hypergeometric series 2F1(a+b−1−r, a−1; a+b+x−1; z),
-    z = t/(α+T+t), whose terms do not grow with x.
+    It depends only on the purchase count x and the age T, so a table can compute it once per
+    distinct (x, T) and share it between customers.
     """
+    p = _nudged(params)
+    r, alpha, a, b = p.r, p.alpha, p.a, p.b
+    x, age = _c(x).cast("double"), _c(age).cast("double")
+    z = F.lit(float(t)) / (F.lit(alpha) + age + F.lit(float(t)))
+    return _hypergeometric_sum(a + b - 1.0 - r, a - 1.0, F.lit(a + b - 1.0) + x, z)
+
+
+def expected_from_series(series, t: float, x, t_x, age, params: BgNbdParams) -> Column:
+    """Expected purchases in the next ``t`` time units given :func:`purchase_series`."""
     if t == 0:
         return F.lit(0.0)
     p = _nudged(params)
     r, alpha, a, b = p.r, p.alpha, p.a, p.b
     x, t_x, age = _c(x).cast("double"), _c(t_x).cast("double"), _c(age).cast("double")
+    series = F.col(series) if isinstance(series, str) else series
     z = F.lit(float(t)) / (F.lit(alpha) + age + F.lit(float(t)))
     c = F.lit(a + b - 1.0) + x
-    series = _hypergeometric_sum(a + b - 1.0 - r, a - 1.0, c, z)
     bracket = F.lit(1.0) - F.exp(F.lit(a - 1.0) * F.log1p(-z)) * series
     k = (F.lit(math.log(a)) - F.log(F.lit(b) + x - F.lit(1.0))
          + (F.lit(r) + x) * (F.log(F.lit(alpha) + age) - F.log(F.lit(alpha) + t_x)))
@@ -166,6 +182,17 @@ def expected_purchases(t: float, x, t_x, age, params: BgNbdParams) -> Column:
     return c / F.lit(a - 1.0) * bracket * inverse
 
 
+def expected_purchases(t: float, x, t_x, age, params: BgNbdParams) -> Column:
+    """Expected purchases in the next ``t`` time units (same unit as t_x and T); E(0) = 0.
+
+    Uses the Euler-transformed hypergeometric series 2F1(a+b−1−r, a−1; a+b+x−1; z),
+    z = t/(α+T+t), whose terms do not grow with x.
+    """
+    if t == 0:
+        return F.lit(0.0)
+    return expected_from_series(purchase_series(t, x, age, params), t, x, t_x, age, params)
+
+
 def purchase_count_probabilities(age, params: BgNbdParams, max_count: int) -> list[Column]:
     """P(X(T) = j) for j = 0..max_count−1 as columns, for a customer of age T.
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuelens.functions.money import line_amount, money, nan_to_null
-from valuelens.operators.quantiles import exact_percentiles
+from valuelens.functions.money import line_amount, money
+from valuelens.operators.quantiles import exact_percentiles_many
 
 # An invoice number containing this letter anywhere is a cancellation (case-sensitive).
 CANCELLED_MARKER = "C"
@@ -58,15 +58,24 @@ def with_line_total(df: DataFrame) -> DataFrame:
     return df.withColumn("line_total", money(F.col(AMOUNT))).drop(AMOUNT)
 
 
-def outlier_limits(df: DataFrame, column: str, low_q: float = OUTLIER_LOW_Q,
-                   high_q: float = OUTLIER_HIGH_Q, factor: float = OUTLIER_FACTOR) -> dict:
-    """Exact percentile-based limits q_lo − f·d and q_hi + f·d, d = q_hi − q_lo."""
-    q = exact_percentiles(df, column, [low_q, high_q])
-    lo, hi = q[low_q], q[high_q]
-    if lo is None:
-        return {"q01": None, "q99": None, "low_limit": None, "up_limit": None}
-    spread = hi - lo
-    return {"q01": lo, "q99": hi, "low_limit": lo - factor * spread, "up_limit": hi + factor * spread}
+def outlier_limits_many(df: DataFrame, columns: list[str], low_q: float = OUTLIER_LOW_Q,
+                        high_q: float = OUTLIER_HIGH_Q, factor: float = OUTLIER_FACTOR) -> dict[str, dict]:
+    """Exact percentile-based limits q_lo − f·d and q_hi + f·d, d = q_hi − q_lo, per column."""
+    quantiles = exact_percentiles_many(df, columns, [low_q, high_q])
+    limits = {}
+    for column in columns:
+        lo, hi = quantiles[column][low_q], quantiles[column][high_q]
+        if lo is None:
+            limits[column] = {"q01": None, "q99": None, "low_limit": None, "up_limit": None}
+            continue
+        spread = hi - lo
+        limits[column] = {"q01": lo, "q99": hi, "low_limit": lo - factor * spread,
+                          "up_limit": hi + factor * spread}
+    return limits
+
+
+def outlier_limits(df: DataFrame, column: str, **kwargs) -> dict:
+    return outlier_limits_many(df, [column], **kwargs)[column]
 
 
 def cap_upper(c: str | Column, limit: float | None) -> Column:
@@ -86,11 +95,7 @@ def clean_lines_for_prediction(lines: DataFrame) -> tuple[DataFrame, dict[str, d
     """
     kept = drop_cancelled(drop_incomplete(lines))
     kept = keep_positive(kept, "quantity", "price")
-    limits = {c: outlier_limits(kept, c) for c in ("quantity", "price")}
+    limits = outlier_limits_many(kept, ["quantity", "price"])
     capped = (kept.withColumn("quantity", cap_upper("quantity", limits["quantity"]["up_limit"]))
               .withColumn("price", cap_upper("price", limits["price"]["up_limit"])))
     return capped.withColumn("line_total", F.col("quantity") * F.col("price")), limits
-
-
-def drop_nan(c: str) -> Column:
-    return nan_to_null(c)

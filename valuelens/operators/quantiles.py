@@ -27,23 +27,38 @@ def _lerp(lo: float, hi: float, t: float) -> float:
     return hi - diff * (1.0 - t) if t >= 0.5 else lo + diff * t
 
 
-def exact_percentiles(df: DataFrame, column: str, probs: list[float],
-                      rows_per_range: int = ROWS_PER_RANGE) -> dict[float, float | None]:
-    """Percentiles of ``column`` (NULL and NaN ignored), interpolated at p·(n−1)."""
-    values = df.select(nan_to_null(F.col(column).cast("double")).alias("v")).filter("v IS NOT NULL")
-    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    stats = counted.agg(F.count(F.lit(1)).alias("k"), F.sum("c").alias("n")).first()
-    distinct, n = int(stats["k"]), int(stats["n"] or 0)
-    if n == 0:
-        return {p: None for p in probs}
-    positions = {}
-    for p in probs:
-        pos = p * (n - 1)
-        positions[p] = (pos, int(math.floor(pos)), int(math.ceil(pos)))
-    wanted = sorted({i for _, lo, hi in positions.values() for i in (lo, hi)})
-    ranked = running_totals(counted, ["v"], "c", "before", distinct, rows_per_range)
+def exact_percentiles_many(df: DataFrame, columns: list[str], probs: list[float],
+                           rows_per_range: int = ROWS_PER_RANGE) -> dict[str, dict[float, float | None]]:
+    """Percentiles of several columns in one pass (NULL and NaN ignored), interpolated at p·(n−1).
+
+    The columns are stacked as (column, value) rows and counted per distinct pair; one running
+    total over the sorted pairs then gives every column's positions at once.
+    """
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), nan_to_null(F.col(c).cast("double")).alias("v"))
+        for c in columns])).alias("s")).select("s.name", "s.v").filter(F.col("v").isNotNull())
+    counted = stacked.groupBy("name", "v").agg(F.count(F.lit(1)).alias("c"))
+    stats = {r["name"]: (int(r["k"]), int(r["n"])) for r in
+             counted.groupBy("name").agg(F.count(F.lit(1)).alias("k"), F.sum("c").alias("n")).collect()}
+    result: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in columns}
+    if not stats:
+        return result
+    offsets, acc = {}, 0
+    for name in sorted(stats):
+        offsets[name] = acc
+        acc += stats[name][1]
+    wanted: dict[str, dict[float, tuple[float, int, int]]] = {}
+    for name, (_, n) in stats.items():
+        wanted[name] = {}
+        for p in probs:
+            pos = p * (n - 1)
+            wanted[name][p] = (pos, int(math.floor(pos)), int(math.ceil(pos)))
+    global_positions = sorted({offsets[name] + i for name, ps in wanted.items()
+                               for _, lo, hi in ps.values() for i in (lo, hi)})
+    ranked = running_totals(counted, ["name", "v"], "c", "before", sum(k for k, _ in stats.values()),
+                            rows_per_range)
     hit = None
-    for i in wanted:
+    for i in global_positions:
         cond = (F.col("before") <= i) & (F.col("before") + F.col("c") > i)
         hit = cond if hit is None else (hit | cond)
     rows = ranked.filter(hit).select("v", "before", "c").collect()
@@ -54,7 +69,17 @@ def exact_percentiles(df: DataFrame, column: str, probs: list[float],
                 return float(r["v"])
         raise AssertionError("position not found")
 
-    return {p: _lerp(value_at(lo), value_at(hi), pos - lo) for p, (pos, lo, hi) in positions.items()}
+    for name, ps in wanted.items():
+        base = offsets[name]
+        for p, (pos, lo, hi) in ps.items():
+            result[name][p] = _lerp(value_at(base + lo), value_at(base + hi), pos - lo)
+    return result
+
+
+def exact_percentiles(df: DataFrame, column: str, probs: list[float],
+                      rows_per_range: int = ROWS_PER_RANGE) -> dict[float, float | None]:
+    """Percentiles of one column (NULL and NaN ignored), interpolated at p·(n−1)."""
+    return exact_percentiles_many(df, [column], probs, rows_per_range)[column]
 
 
 def approx_percentiles(df: DataFrame, columns: list[str], probs: list[float],

@@ -18,6 +18,7 @@ from valuelens.models.bgnbd import BgNbdFit, BgNbdParams
 from valuelens.models.gamma_gamma import GammaGammaFit, GammaGammaParams
 from valuelens.models.lifetime import lifetime_summary
 from valuelens.operators.cleaning import clean_lines_for_prediction
+from valuelens.operators.ranking import BROADCAST_ROWS
 from valuelens.plans.cltv import segment_metric_profile, value_segments
 from valuelens.session import materialize
 
@@ -58,16 +59,47 @@ def prepared_summary(lines: DataFrame) -> tuple[DataFrame, dict]:
     return materialize(lifetime_summary(capped)), limits
 
 
+def _series_name(weeks: float) -> str:
+    return "_vl_series_" + f"{weeks:.6f}".replace(".", "_")
+
+
+def with_purchase_series(summary: DataFrame, weeks: list[float], params: BgNbdParams) -> DataFrame:
+    """Add the forecast series for each horizon, computed once per distinct (frequency, age).
+
+    The distinct pairs are bounded by the number of days of history times the number of
+    distinct purchase counts, however many customers there are; the table is broadcast only
+    when its counted size allows.
+    """
+    horizons = sorted({w for w in weeks if w > 0})
+    keys = summary.select("frequency", "age_weeks").distinct()
+    series = keys.select("frequency", "age_weeks", *[
+        bgnbd.purchase_series(w, "frequency", "age_weeks", params).alias(_series_name(w)) for w in horizons])
+    rows = keys.count()
+    table = F.broadcast(series) if rows <= BROADCAST_ROWS else series
+    return summary.join(table, ["frequency", "age_weeks"], "left")
+
+
 def purchases(weeks: float, params: BgNbdParams) -> Column:
-    return bgnbd.expected_purchases(weeks, "frequency", "recency_weeks", "age_weeks", params)
+    """E(weeks) for rows that carry the series column of that horizon."""
+    if weeks <= 0:
+        return F.lit(0.0)
+    return bgnbd.expected_from_series(_series_name(weeks), weeks, "frequency", "recency_weeks",
+                                      "age_weeks", params)
+
+
+def clv_horizons(months: int = CLV_MONTHS, weeks_per_month: float = WEEKS_PER_MONTH) -> list[float]:
+    return [weeks_per_month * i for i in range(months + 1)]
 
 
 def discounted_clv(purchase: BgNbdParams, spend: GammaGammaParams, months: int = CLV_MONTHS,
                    weeks_per_month: float = WEEKS_PER_MONTH,
                    discount_rate: float = MONTHLY_DISCOUNT_RATE) -> Column:
-    """Σ_(i=1..months) E[M]·(E(w·i) − E(w·(i−1))) / (1+d)^i; NULL when E[M] is NULL."""
+    """Σ_(i=1..months) E[M]·(E(w·i) − E(w·(i−1))) / (1+d)^i; NULL when E[M] is NULL.
+
+    Rows need the series columns of :func:`with_purchase_series` for the month-end horizons.
+    """
     profit = gamma_gamma.expected_average_profit("frequency", "monetary", spend)
-    cumulative = [purchases(weeks_per_month * i, purchase) for i in range(months + 1)]
+    cumulative = [purchases(w, purchase) for w in clv_horizons(months, weeks_per_month)]
     total = None
     for i in range(1, months + 1):
         term = profit * (cumulative[i] - cumulative[i - 1]) / F.lit((1.0 + discount_rate) ** i)
@@ -79,6 +111,7 @@ def score_customers(summary: DataFrame, purchase: BgNbdParams, spend: GammaGamma
                     months: int = CLV_MONTHS) -> DataFrame:
     """All forecast columns for each row of a lifetime summary."""
     forecasts = [purchases(w, purchase).alias(name) for name, w in FORECAST_WEEKS.items()]
+    summary = with_purchase_series(summary, [*FORECAST_WEEKS.values(), *clv_horizons(months)], purchase)
     return summary.select(
         "customer_id", "recency_weeks", "age_weeks", "frequency", "monetary", *forecasts,
         gamma_gamma.expected_average_profit("frequency", "monetary", spend).alias("expected_average_profit"),

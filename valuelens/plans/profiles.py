@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from valuelens.functions.money import line_amount, money, nan_to_null
-from valuelens.operators.quantiles import approx_percentiles, exact_percentiles
+from valuelens.operators.quantiles import approx_percentiles, exact_percentiles_many
 from valuelens.operators.topk import top_k
 
 SUMMARY_PROBS = (0.25, 0.5, 0.75)
@@ -69,11 +69,8 @@ def _summary_frame(df: DataFrame, columns: list[str], quantiles: dict[str, list]
 def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per numeric column."""
     columns = columns or numeric_columns(df)
-    quantiles = {}
-    for c in columns:
-        q = exact_percentiles(df, c, list(SUMMARY_PROBS))
-        quantiles[c] = [q[p] for p in SUMMARY_PROBS]
-    return _summary_frame(df, columns, quantiles)
+    found = exact_percentiles_many(df, columns, list(SUMMARY_PROBS))
+    return _summary_frame(df, columns, {c: [found[c][p] for p in SUMMARY_PROBS] for c in columns})
 
 
 def approx_numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every job that cuts lineage or writes a result does so under folders the cluster shares. The
 checkpoint folder comes from the session setting ``spark.checkpoint.dir``; results go to
-``valuelens.output.dir`` when it is set, otherwise to a ``valuelens-output`` folder beside the
+``spark.valuelens.outputDir`` when it is set, otherwise to a ``valuelens-output`` folder beside the
 checkpoints. Each run writes into a fresh sub-folder, so reruns never overwrite each other.
 """
 
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_CONF = "valuelens.output.dir"
+OUTPUT_DIR_CONF = "spark.valuelens.outputDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings a job on this library expects; every one is a standard Spark option.
