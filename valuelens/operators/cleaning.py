@@ -21,8 +21,19 @@ AMOUNT = "_vl_amount"
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL (or a NaN in a floating-point column) in any column of ``subset``."""
-    return df.na.drop("any", subset=subset)
+    """Drop rows with a NULL (or a NaN in a floating-point column) in any column of ``subset``.
+
+    Written as plain predicates so that the NOT NULL tests reach the Parquet scan.
+    """
+    columns = subset or df.columns
+    kinds = dict(df.dtypes)
+    cond = None
+    for c in columns:
+        test = F.col(c).isNotNull()
+        if kinds[c] in ("double", "float"):
+            test = test & ~F.isnan(c)
+        cond = test if cond is None else cond & test
+    return df if cond is None else df.filter(cond)
 
 
 def drop_cancelled(df: DataFrame, invoice: str = "invoice", marker: str = CANCELLED_MARKER) -> DataFrame:
