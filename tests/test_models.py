@@ -117,3 +117,25 @@ def test_expected_profit_null_without_mean(spark):
     df = spark.createDataFrame([(1, 50.0)], "frequency long, monetary double")
     got = df.select(gamma_gamma.expected_average_profit("frequency", "monetary", GammaGammaParams(0.1, 0.5, 2.0))).first()[0]
     assert got is None
+
+
+def test_holdout_calibration_actuals(spark):
+    from tests.conftest import data_root
+    from tests.frames import duckdb_frame
+    from valuelens import jobs
+    from valuelens.plans import reference
+
+    data = str(data_root() / "sf0.01")
+    got = jobs.holdout_calibration(spark, data).toPandas().set_index("frequency_bin").sort_index()
+    lines = reference.load("capped_lines")
+    expected = duckdb_frame(f"""
+        WITH lines AS ({lines}),
+        cut AS (SELECT CAST(CAST(max(invoice_date) AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 91 DAY AS c FROM lines),
+        calib AS (SELECT customer_id, count(DISTINCT invoice) AS f FROM lines, cut WHERE invoice_date < c GROUP BY 1 HAVING count(DISTINCT invoice) > 1),
+        hold AS (SELECT customer_id, count(DISTINCT invoice) AS a FROM lines, cut WHERE invoice_date >= c GROUP BY 1)
+        SELECT least(f, 8) AS frequency_bin, count(*) AS customers, avg(coalesce(a, 0)) AS actual_mean
+        FROM calib LEFT JOIN hold USING (customer_id) GROUP BY 1 ORDER BY 1""", data).set_index("frequency_bin")
+    assert list(got.index) == list(expected.index)
+    assert (got["customers"] == expected["customers"]).all()
+    assert np.allclose(got["actual_mean"], expected["actual_mean"], rtol=1e-12)
+    assert (got["predicted_mean"] > 0).all() and np.isfinite(got["predicted_mean"]).all()

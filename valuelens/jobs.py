@@ -380,6 +380,11 @@ def top_expected_average_profit(spark: SparkSession, base_dir: str) -> DataFrame
                           ["expected_average_profit", "frequency", "monetary"])
 
 
+def holdout_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase-model forecasts against actual purchases in the last 13 weeks, per purchase count."""
+    return predict.holdout_calibration(tables.invoice_lines(spark, base_dir))
+
+
 def historical_vs_predicted_value(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = tables.invoice_lines(spark, base_dir)
     history = cltv.historical_cltv(lines).select(

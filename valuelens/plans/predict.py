@@ -8,6 +8,7 @@ next months, with an A to D quartile of that value.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from valuelens.models import bgnbd, gamma_gamma
 from valuelens.models.bgnbd import BgNbdFit, BgNbdParams
 from valuelens.models.gamma_gamma import GammaGammaFit, GammaGammaParams
+from valuelens.functions.dates import ntz_literal
 from valuelens.models.lifetime import lifetime_summary
 from valuelens.operators.cleaning import clean_lines_for_prediction
 from valuelens.operators.ranking import BROADCAST_ROWS
@@ -152,3 +154,41 @@ def frequency_calibration(summary: DataFrame, params: BgNbdParams,
     rows = [F.struct(F.lit(j).alias("frequency_bin"), F.col(f"a{j}").cast("long").alias("actual_customers"),
                      F.col(f"m{j}").alias("model_customers")) for j in range(bins)]
     return sums.select(F.inline(F.array(*rows)))
+
+
+HOLDOUT_DAYS = 91
+HOLDOUT_BINS = 8
+
+
+def holdout_calibration(lines: DataFrame, holdout_days: int = HOLDOUT_DAYS,
+                        penalizer: float = PURCHASE_PENALIZER, bins: int = HOLDOUT_BINS) -> DataFrame:
+    """Forecast accuracy of the purchase model on a held-out period.
+
+    The model is fitted on repeat customers' purchases before the cut-off (``holdout_days``
+    before the day after the latest sale) and forecasts their purchases over the held-out days;
+    the forecasts are compared with the distinct invoices each customer actually had after the
+    cut-off. One row per calibration purchase count (the last bin open-ended): customers, mean
+    actual and mean forecast purchases.
+    """
+    capped, _ = clean_lines_for_prediction(lines)
+    latest = capped.agg(F.max("invoice_date")).first()[0]
+    schema = "frequency_bin int, customers bigint, actual_mean double, predicted_mean double"
+    if latest is None:
+        return capped.sparkSession.createDataFrame([], schema)
+    cutoff = dt.datetime(latest.year, latest.month, latest.day) + dt.timedelta(days=1 - holdout_days)
+    before = capped.filter(F.col("invoice_date") < ntz_literal(cutoff))
+    summary = materialize(lifetime_summary(before, as_of=cutoff))
+    if summary.isEmpty():
+        return capped.sparkSession.createDataFrame([], schema)
+    fit = bgnbd.fit(summary, penalizer)
+    weeks = holdout_days / 7.0
+    actual = (capped.filter(F.col("invoice_date") >= ntz_literal(cutoff)).groupBy("customer_id")
+              .agg(F.count_distinct("invoice").alias("actual")))
+    scored = (with_purchase_series(summary, [weeks], fit.params)
+              .select("customer_id", "frequency", purchases(weeks, fit.params).alias("predicted"))
+              .join(actual, "customer_id", "left"))
+    frequency_bin = F.least(F.col("frequency"), F.lit(bins)).cast("int").alias("frequency_bin")
+    return (scored.groupBy(frequency_bin)
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.avg(F.coalesce(F.col("actual"), F.lit(0)).cast("double")).alias("actual_mean"),
+                 F.avg("predicted").alias("predicted_mean")))
