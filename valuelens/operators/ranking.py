@@ -122,16 +122,24 @@ def _group_offsets(ranked: DataFrame, groups: list[str], weight: Column, rank_co
             .drop("_vl_before", "_vl_start"))
 
 
+def _present(df: DataFrame, column: str) -> Column:
+    """NOT NULL, and not NaN for floating-point columns (NaN counts as a missing value)."""
+    test = F.col(column).isNotNull()
+    if dict(df.dtypes)[column] in ("double", "float"):
+        test = test & ~F.isnan(column)
+    return test
+
+
 def value_ranks(df: DataFrame, value: str, groups: list[str] | tuple[str, ...] = (),
                 rank_col: str = "rank", n_col: str = "n",
                 rows_per_range: int = ROWS_PER_RANGE) -> RankTable:
     """SQL ``RANK()`` of ``value`` ascending (ties share the lowest rank) within ``groups``.
 
-    Returns one row per distinct non-NULL (groups, value) with the rank and the number of
-    non-NULL values in the group.
+    Returns one row per distinct (groups, value) with the rank and the number of values in the
+    group; NULL and NaN values are not ranked.
     """
     groups = list(groups)
-    counted = (df.filter(F.col(value).isNotNull())
+    counted = (df.filter(_present(df, value))
                .groupBy(*groups, value).agg(F.count(F.lit(1)).alias(_WEIGHT)))
     stats = counted.agg(F.count(F.lit(1)).alias("k"), F.sum(_WEIGHT).alias("n")).first()
     rows, total = int(stats["k"]), int(stats["n"] or 0)
@@ -152,8 +160,8 @@ def row_numbers(df: DataFrame, value: str, tie_cols: list[str], groups: list[str
     ``(groups, value, tie_cols)`` must be unique. Rows with a NULL value get NULL.
     """
     groups = list(groups)
-    valued = df.filter(F.col(value).isNotNull())
-    missing = df.filter(F.col(value).isNull())
+    valued = df.filter(_present(df, value))
+    missing = df.filter(~_present(df, value))
     rows = valued.count()
     ranked = running_totals(valued, groups + [value] + list(tie_cols), None, "_vl_before", rows,
                             rows_per_range)
