@@ -14,3 +14,8 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "top_rank"
     """
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows; ordered (and so repeatable) when ``order_by`` is given."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

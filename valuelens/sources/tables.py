@@ -73,3 +73,12 @@ def contacts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "source_files")
+
+
+def from_columns(spark: SparkSession, columns: dict[str, list], schema: T.StructType | str) -> DataFrame:
+    """A table from equally long lists of column values."""
+    names = list(columns)
+    lengths = {len(values) for values in columns.values()}
+    if len(lengths) > 1:
+        raise ValueError("columns differ in length")
+    return spark.createDataFrame(list(zip(*[columns[n] for n in names])), schema)

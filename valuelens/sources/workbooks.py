@@ -211,6 +211,13 @@ def spread_files(files: DataFrame, path_col: str = "path", max_partitions: int |
     return files.repartition(max(1, min(count, limit)), F.col(path_col))
 
 
+def read_workbook_files(spark, paths, sheets: list[str]) -> DataFrame:
+    """Decode workbooks stored as files (``binaryFile`` source); one task per file at most."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
+             .select("path", "content"))
+    return parse_workbook_blobs(spread_files(files), sheets)
+
+
 def _ship_with_tasks() -> None:
     """Pickle this module by value, so executors need no installed copy of the library."""
     import sys
