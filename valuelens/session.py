@@ -9,10 +9,13 @@ checkpoints. Each run writes into a fresh sub-folder, so reruns never overwrite
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger("valuelens")
+
 OUTPUT_DIR_CONF = "spark.valuelens.outputDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,17 +42,20 @@ def build_session(master: str | None = None, app_name: str = "valuelens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, registered with the SparkContext on first use."""
+    """The shared checkpoint folder, registered with the SparkContext on first use.
+
+    Taken from ``spark.checkpoint.dir``; when that is unset, a ``valuelens-checkpoints`` folder
+    in the session's warehouse directory (the cluster's shared table storage) is used.
+    """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"Set {CHECKPOINT_CONF} to a folder every executor can reach; "
-            "valuelens cuts lineage of large intermediate tables there."
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/valuelens-checkpoints"
+        log.warning("%s is not set; checkpointing to %s", CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
