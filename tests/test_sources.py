@@ -6,8 +6,6 @@ import datetime as dt
 import io
 import zipfile
 
-import pytest
-
 from valuelens.plans import ingest
 from valuelens.sources.sinks import write_csv
 from valuelens.sources.tables import CUSTOMER_CHANNELS

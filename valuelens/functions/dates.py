@@ -38,10 +38,6 @@ def days_to_weeks(days: str | Column) -> Column:
     return _col(days).cast("double") / F.lit(7.0)
 
 
-def start_of_day(ts: str | Column) -> Column:
-    return F.date_trunc("DAY", _col(ts)).cast("timestamp_ntz")
-
-
 def start_of_month(ts: str | Column) -> Column:
     return F.date_trunc("MONTH", _col(ts)).cast("timestamp_ntz")
 

@@ -8,7 +8,6 @@ two-word test, so each later rule sees the text the earlier ones produced.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from valuelens.functions import text as tx
 
