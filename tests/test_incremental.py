@@ -72,3 +72,13 @@ def test_replayed_batch_changes_nothing(spark, tmp_path_factory):
     assert state.merge(lines, 7) == [7]
     assert state.merge(lines, 7) == []
     _check(state.customers().collect())
+
+
+def test_compaction_keeps_the_table(spark, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("compact") / "state")
+    lines = spark.createDataFrame(LINES, SCHEMA)
+    state = daily_merge.merge_daily(spark, lines, root, stop_after=3)
+    assert state.compact() == 20230103
+    state = daily_merge.merge_daily(spark, lines, root)
+    _check(state.customers().collect())
+    assert [r["customer_id"] for r in state.customers(20230101).collect()] == [1]

@@ -11,7 +11,9 @@ transaction log:
   ``_commits/<v>-<attempt>`` exists; nothing is ever overwritten or deleted;
 * merging a committed batch again changes nothing, an attempt that stopped before its marker is
   ignored, and a restart resumes at the first batch without a marker;
-* the table itself is the per-customer aggregate of the committed increments.
+* the table itself is the per-customer aggregate of the committed increments;
+* a compaction writes that aggregate (and all pairs) as a snapshot of every batch up to ``v``,
+  committed by its own marker; reads then take the latest snapshot and only later increments.
 
 Several pending batches (a backfill) are computed in one job, each only from the batches before
 it, and committed one by one in ascending order.
@@ -44,9 +46,9 @@ class CustomerState:
 
     # ------------------------------------------------------------ commit log
 
-    def _markers(self) -> dict[int, str]:
+    def _markers(self, folder_name: str = "_commits") -> dict[int, str]:
         """Committed batch -> attempt folder, from marker names ``<batch>-<attempt>``."""
-        folder = self._path(f"{self.root}/_commits")
+        folder = self._path(f"{self.root}/{folder_name}")
         if not self._fs.exists(folder):
             return {}
         found: dict[int, str] = {}
@@ -65,8 +67,19 @@ class CustomerState:
     # ------------------------------------------------------------ reading
 
     def _increments(self, kind: str, up_to: int | None = None) -> DataFrame:
-        """Committed increment rows of one kind (optionally only batches up to ``up_to``)."""
-        markers = {v: a for v, a in self._markers().items() if up_to is None or v <= up_to}
+        """Committed rows of one kind up to ``up_to``: the latest snapshot plus later increments."""
+        snapshots = {v: a for v, a in self._markers("_snapshots").items() if up_to is None or v <= up_to}
+        base, covered = None, None
+        if snapshots:
+            covered = max(snapshots)
+            base = self.spark.read.schema(INCREMENT_COLUMNS).parquet(
+                f"{self.root}/snapshots/attempt={snapshots[covered]}/kind={kind}")
+        markers = {v: a for v, a in self._markers().items()
+                   if (up_to is None or v <= up_to) and (covered is None or v > covered)}
+        later = self._logged(kind, markers)
+        return later if base is None else base.unionByName(later)
+
+    def _logged(self, kind: str, markers: dict[int, str]) -> DataFrame:
         folder = f"{self.root}/increments"
         if not markers or not self._fs.exists(self._path(folder)):
             return self.spark.createDataFrame([], INCREMENT_COLUMNS)
@@ -83,6 +96,26 @@ class CustomerState:
         return (self._increments(CUSTOMER, up_to).groupBy("customer_id")
                 .agg(*_totals(), F.sum("invoices").cast("long").alias("invoices")))
 
+    def compact(self) -> int | None:
+        """Snapshot the table up to the latest committed batch; returns that batch."""
+        committed = self.versions()
+        if not committed:
+            return None
+        version = committed[-1]
+        if version in self._markers("_snapshots"):
+            return version
+        customers = self.customers(version).select(
+            "customer_id", F.lit(None).cast("string").alias("invoice"), "line_count", "units", "spend",
+            "first_invoice_date", "last_invoice_date", "invoices", F.lit(CUSTOMER).alias("kind"))
+        pairs = self._increments(PAIR, version).select(
+            "customer_id", "invoice", "line_count", "units", "spend", "first_invoice_date",
+            "last_invoice_date", "invoices", F.lit(PAIR).alias("kind"))
+        attempt = uuid.uuid4().hex
+        customers.unionByName(pairs).write.mode("errorifexists").partitionBy("kind").parquet(
+            f"{self.root}/snapshots/attempt={attempt}")
+        self._fs.create(self._path(f"{self.root}/_snapshots/{version}-{attempt}"), False).close()
+        return version
+
     # ------------------------------------------------------------ merging
 
     def merge(self, lines: DataFrame, version: int | None = None, version_col: str | None = None,

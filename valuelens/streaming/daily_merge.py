@@ -35,7 +35,7 @@ def merge_daily(spark: SparkSession, lines: DataFrame, root: str,
     """Merge every not-yet-merged arrival day of ``lines`` into the state under ``root``.
 
     Pending days are computed together, each from the days before it, and committed in day
-    order. ``stop_after`` merges at most that many days in this call (a stop part-way through).
+    order; the table is then compacted, so the next run reads one snapshot plus its own days. ``stop_after`` merges at most that many days in this call (a stop part-way through).
     """
     state = CustomerState(spark, root)
     done = set(state.versions())
@@ -47,6 +47,7 @@ def merge_daily(spark: SparkSession, lines: DataFrame, root: str,
     day = F.date_format(F.col(column), "yyyyMMdd").cast("long")
     batch = lines.withColumn("_vl_day", day).filter(F.col("_vl_day").between(pending[0], pending[-1]))
     committed = state.merge(batch, version_col="_vl_day", batches=pending)
+    state.compact()
     log.info("merged %d arrival days into %s", len(committed), root)
     return state
 

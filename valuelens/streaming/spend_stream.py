@@ -78,9 +78,13 @@ class SegmentCounts:
         return self.spark.read.parquet(f"{self.root}/batch={batch}-{committed[batch]}")
 
 
+COMPACT_EVERY = 20
+
+
 def run_stream(spark: SparkSession, source_dir: str, state_root: str, checkpoint_dir: str,
                files_per_batch: int = 1, segments_root: str | None = None,
-               schema: T.StructType = INVOICE_LINES, max_batches: int | None = None) -> CustomerState:
+               schema: T.StructType = INVOICE_LINES, max_batches: int | None = None,
+               compact_every: int = COMPACT_EVERY) -> CustomerState:
     """Process every file available in ``source_dir`` (in file order) and stop.
 
     ``max_batches`` stops the query after that many micro-batches of this run, leaving the rest
@@ -94,6 +98,8 @@ def run_stream(spark: SparkSession, source_dir: str, state_root: str, checkpoint
         if max_batches is not None and len(processed) >= max_batches:
             raise _StopRequested()
         state.merge(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            state.compact()
         if segments is not None:
             segments.write(segment_counts(state, batch_id), batch_id)
         processed.append(batch_id)
