@@ -37,7 +37,16 @@ def exact_percentiles_many(df: DataFrame, columns: list[str], probs: list[float]
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("name"), nan_to_null(F.col(c).cast("double")).alias("v"))
         for c in columns])).alias("s")).select("s.name", "s.v").filter(F.col("v").isNotNull())
-    counted = stacked.groupBy("name", "v").agg(F.count(F.lit(1)).alias("c"))
+    # One row per distinct (column, value): small, and read three times below, so kept cached.
+    counted = stacked.groupBy("name", "v").agg(F.count(F.lit(1)).alias("c")).persist()
+    try:
+        return _positions(counted, columns, probs, rows_per_range)
+    finally:
+        counted.unpersist()
+
+
+def _positions(counted: DataFrame, columns: list[str], probs: list[float],
+               rows_per_range: int) -> dict[str, dict[float, float | None]]:
     stats = {r["name"]: (int(r["k"]), int(r["n"])) for r in
              counted.groupBy("name").agg(F.count(F.lit(1)).alias("k"), F.sum("c").alias("n")).collect()}
     result: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in columns}

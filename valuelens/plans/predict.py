@@ -9,6 +9,7 @@ next months, with an A to D quartile of that value.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -127,8 +128,11 @@ def predicted_cltv(lines: DataFrame, months: int = CLV_MONTHS,
     if summary.isEmpty():
         empty = score_customers(summary, EMPTY_PURCHASE, EMPTY_SPEND, months)
         return PredictionRun(empty.withColumn("segment", F.lit(None).cast("string")), None, None, limits)
-    purchase_fit = bgnbd.fit(summary, purchase_penalizer)
-    spend_fit = gamma_gamma.fit(summary, spend_penalizer)
+    # The two fits are independent; their small Spark jobs interleave from two driver threads.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        purchase_job = pool.submit(bgnbd.fit, summary, purchase_penalizer)
+        spend_job = pool.submit(gamma_gamma.fit, summary, spend_penalizer)
+        purchase_fit, spend_fit = purchase_job.result(), spend_job.result()
     scored = score_customers(summary, purchase_fit.params, spend_fit.params, months)
     segmented = value_segments(scored, "clv").select(*PREDICTED_COLUMNS)
     return PredictionRun(segmented, purchase_fit, spend_fit, limits)
