@@ -139,3 +139,17 @@ def test_holdout_calibration_actuals(spark):
     assert (got["customers"] == expected["customers"]).all()
     assert np.allclose(got["actual_mean"], expected["actual_mean"], rtol=1e-12)
     assert (got["predicted_mean"] > 0).all() and np.isfinite(got["predicted_mean"]).all()
+
+
+def test_estimators(spark):
+    from valuelens.models.estimators import BgNbdEstimator, GammaGammaEstimator
+
+    rows = _simulate_bgnbd(2_000, 0.8, 6.0, 0.8, 2.5, seed=21)
+    df = spark.createDataFrame([(i, t, age, x, 10.0 + (i % 7)) for i, t, age, x in rows],
+                               "customer_id long, recency_weeks double, age_weeks double, frequency long, monetary double")
+    purchase = BgNbdEstimator(penalizer=0.001, horizons=[4.0]).fit(df)
+    assert purchase.params_ == bgnbd.fit(df, 0.001).params
+    scored = purchase.transform(df)
+    assert "expected_purchases_4" in scored.columns and scored.filter("expected_purchases_4 < 0").count() == 0
+    spend = GammaGammaEstimator().fit(df.filter("frequency > 0"))
+    assert "expected_average_profit" in spend.transform(df).columns
