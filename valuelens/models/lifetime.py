@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.functions.dates import days_to_weeks, elapsed_days, ntz_literal
+from valuelens.session import materialize
 
 # The analysis date is midnight this many days after the day of the latest purchase.
 AS_OF_OFFSET_DAYS = 2
@@ -21,8 +22,10 @@ AS_OF_OFFSET_DAYS = 2
 LIFETIME_COLUMNS = ["customer_id", "recency_weeks", "age_weeks", "frequency", "monetary"]
 
 
-def analysis_date(lines: DataFrame, offset_days: int = AS_OF_OFFSET_DAYS) -> dt.datetime | None:
-    latest = lines.agg(F.max("invoice_date")).first()[0]
+def analysis_date(lines: DataFrame, offset_days: int = AS_OF_OFFSET_DAYS,
+                  column: str = "invoice_date") -> dt.datetime | None:
+    """Midnight ``offset_days`` after the day of the latest value of ``column``."""
+    latest = lines.agg(F.max(column)).first()[0]
     if latest is None:
         return None
     day = dt.datetime(latest.year, latest.month, latest.day)
@@ -30,14 +33,19 @@ def analysis_date(lines: DataFrame, offset_days: int = AS_OF_OFFSET_DAYS) -> dt.
 
 
 def lifetime_summary(capped: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Span, age, invoices and average spend per repeat customer of cleaned, capped lines."""
-    if as_of is None:
-        as_of = analysis_date(capped)
-    as_of_col = ntz_literal(as_of) if as_of is not None else F.lit(None).cast("timestamp_ntz")
+    """Span, age, invoices and average spend per repeat customer of cleaned, capped lines.
+
+    Without ``as_of`` the analysis date comes from the checkpointed per-customer table (its
+    latest purchase), so the lines are scanned once.
+    """
     per_customer = (capped.groupBy("customer_id")
                     .agg(F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last"),
                          F.count_distinct("invoice").cast("long").alias("frequency"),
                          F.sum("line_total").alias("total")))
+    if as_of is None:
+        per_customer = materialize(per_customer)
+        as_of = analysis_date(per_customer, column="last")
+    as_of_col = ntz_literal(as_of) if as_of is not None else F.lit(None).cast("timestamp_ntz")
     return (per_customer.filter(F.col("frequency") > 1)
             .select("customer_id",
                     days_to_weeks(elapsed_days("first", "last")).alias("recency_weeks"),

@@ -38,21 +38,22 @@ def customer_metrics(kept: DataFrame, as_of: dt.datetime | None = None,
     """Per customer: last invoice date, recency in days, distinct invoices and exact spend.
 
     ``kept`` are cleaned lines carrying the exact amount column. Without ``as_of``, the analysis
-    date is the latest kept invoice date plus ``offset_days``, time of day kept. Customers with
-    spend not above 0 are dropped. ``extra`` maps output names to further per-customer
-    aggregates computed in the same pass.
+    date is the latest kept invoice date plus ``offset_days``, time of day kept; it is taken from
+    the checkpointed per-customer table, so the lines are scanned once. Customers with spend not
+    above 0 are dropped. ``extra`` maps output names to further per-customer aggregates computed
+    in the same pass.
     """
-    if as_of is None:
-        latest = latest_value(kept, "invoice_date")
-        as_of = None if latest is None else latest + dt.timedelta(days=offset_days)
-    as_of_col = ntz_literal(as_of) if as_of is not None else F.lit(None).cast("timestamp_ntz")
     per_customer = (kept.groupBy("customer_id")
                     .agg(F.max("invoice_date").alias("last_invoice_date"),
                          F.count_distinct("invoice").alias("frequency"),
                          F.sum(AMOUNT).alias("_vl_spend"),
-                         *[agg.alias(name) for name, agg in (extra or {}).items()])
-                    .filter(F.col("_vl_spend") > 0))
-    return per_customer.select(
+                         *[agg.alias(name) for name, agg in (extra or {}).items()]))
+    if as_of is None:
+        per_customer = materialize(per_customer)
+        latest = latest_value(per_customer, "last_invoice_date")
+        as_of = None if latest is None else latest + dt.timedelta(days=offset_days)
+    as_of_col = ntz_literal(as_of) if as_of is not None else F.lit(None).cast("timestamp_ntz")
+    return per_customer.filter(F.col("_vl_spend") > 0).select(
         "customer_id", *(extra or {}).keys(), "last_invoice_date",
         elapsed_days("last_invoice_date", as_of_col).alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
