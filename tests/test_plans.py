@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 
@@ -34,6 +36,6 @@ def test_pipelines_run_without_row_at_a_time_python(spark, sf001):
 
 def test_cleaning_filters_reach_the_scan(spark, sf001):
     lines = tables.invoice_lines(spark, sf001)
-    df = rfm.rfm_metrics(lines)
+    df = rfm.rfm_metrics(lines, as_of=dt.datetime(2024, 1, 1))
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "PushedFilters: [IsNotNull(invoice)" in plan and "GreaterThan(quantity,0)" in plan
