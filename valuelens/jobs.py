@@ -32,48 +32,59 @@ log = logging.getLogger("valuelens")
 # ---------------------------------------------------------------- invoice-line profiles
 
 def invoice_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type, row count and null count (NaN counted as null) of every invoice-line column."""
     return profiles.table_profile(tables.invoice_lines(spark, base_dir))
 
 
 def invoice_numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of the numeric invoice-line columns."""
     return profiles.numeric_summary(tables.invoice_lines(spark, base_dir))
 
 
 def approx_numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The numeric summary of invoice lines with quartiles from approximate percentiles."""
     return profiles.approx_numeric_summary(tables.invoice_lines(spark, base_dir))
 
 
 def distinct_products_and_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct product descriptions and distinct invoice numbers of the raw lines."""
     return profiles.distinct_products_and_invoices(tables.invoice_lines(spark, base_dir))
 
 
 def description_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw lines per product description."""
     return profiles.value_counts(tables.invoice_lines(spark, base_dir), "description", "line_count")
 
 
 def product_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units per product description over the uncleaned lines."""
     return profiles.product_quantities(tables.invoice_lines(spark, base_dir))
 
 
 def top_products_by_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best-selling descriptions by units."""
     return profiles.top_products(tables.invoice_lines(spark, base_dir), 5)
 
 
 def invoice_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and exact value per invoice over its positive-quantity lines."""
     return profiles.invoice_totals(tables.invoice_lines(spark, base_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct customers, invoices and stock codes per country and month."""
     return profiles.approx_distinct_counts(tables.invoice_lines(spark, base_dir))
 
 
 # ---------------------------------------------------------------- cleaning
 
 def clean_invoice_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoice lines after the standard cleaning, with the exact line total."""
     return with_line_total(clean_lines(tables.invoice_lines(spark, base_dir)))
 
 
 def clean_lines_for_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines kept for the models, with quantity and price capped at their upper limits."""
     capped, _ = cleaning.clean_lines_for_prediction(tables.invoice_lines(spark, base_dir))
     return capped
 
@@ -84,6 +95,7 @@ def _prediction_kept(lines: DataFrame) -> DataFrame:
 
 
 def outlier_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact 1st/99th percentiles and outlier limits of quantity and price."""
     kept = _prediction_kept(tables.invoice_lines(spark, base_dir))
     limits = cleaning.outlier_limits_many(kept, ["quantity", "price"])
     rows = [(c, lim["q01"], lim["q99"], lim["low_limit"], lim["up_limit"]) for c, lim in limits.items()]
@@ -92,6 +104,7 @@ def outlier_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_outlier_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outlier limits of quantity and price from approximate percentiles."""
     kept = _prediction_kept(tables.invoice_lines(spark, base_dir))
     q = approx_percentiles(kept, ["quantity", "price"], [0.01, 0.99])
     rows = []
@@ -107,6 +120,7 @@ def approx_outlier_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- RFM from invoice lines
 
 def rfm_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, frequency and spend per customer, two days after the latest sale."""
     return rfm.rfm_metrics(tables.invoice_lines(spark, base_dir)).select(
         "customer_id", "last_invoice_date", "recency", "frequency", "monetary", "as_of")
 
@@ -118,10 +132,12 @@ def rfm_segments_from_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rfm_segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers and mean recency, frequency and spend per RFM segment."""
     return rfm.segment_profile(rfm.rfm_segments(tables.invoice_lines(spark, base_dir)))
 
 
 def new_customer_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of customers in the new_customers segment, written as a one-column CSV."""
     ids = audiences.new_customer_ids(rfm.rfm_segments(tables.invoice_lines(spark, base_dir)))
     written, _ = export_ids(ids, "new_customer_id", new_run_dir(spark, "new_customer_audience"),
                             "new_customers")
@@ -137,14 +153,17 @@ def historical_cltv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeat_churn_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, repeat customers, repeat rate and churn rate."""
     return cltv.repeat_churn_rates(cltv.customer_totals(clean_lines(tables.invoice_lines(spark, base_dir))))
 
 
 def cltv_segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean and sum of each historical value metric per value segment."""
     return cltv.cltv_segment_profile(cltv.historical_cltv(tables.invoice_lines(spark, base_dir)))
 
 
 def top_historical_cltv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five customers with the highest historical value score."""
     scored = cltv.historical_cltv(tables.invoice_lines(spark, base_dir))
     ranked = top_k(scored.filter(F.col("cltv").isNotNull()),
                    [F.col("cltv").desc(), F.col("customer_id").asc()], 5)
@@ -153,6 +172,7 @@ def top_historical_cltv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cltv_by_rfm_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, spend and mean value score per (RFM segment, value segment)."""
     lines = tables.invoice_lines(spark, base_dir)
     return cltv.cltv_by_rfm_segment(rfm.rfm_segments(lines), cltv.historical_cltv(lines))
 
@@ -174,30 +194,37 @@ def prepare_channel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def channel_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type, row count and null count of every shopper-table column."""
     return profiles.table_profile(tables.customer_channels(spark, base_dir))
 
 
 def channel_numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric summary of the shopper order counts and spend."""
     return profiles.numeric_summary(tables.customer_channels(spark, base_dir))
 
 
 def channel_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shoppers, orders and spend per sign-up channel."""
     return channels.channel_order_summary(_prepared_channels(spark, base_dir))
 
 
 def top_channel_customers_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten shoppers with the highest combined spend."""
     return channels.top_channel_customers(_prepared_channels(spark, base_dir), "customer_value_total")
 
 
 def top_channel_customers_by_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten shoppers with the most combined orders."""
     return channels.top_channel_customers(_prepared_channels(spark, base_dir), "order_num_total")
 
 
 def rfm_segments_from_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFM scores and segment per shopper from the channel totals."""
     return channels.rfm_from_channels(_prepared_channels(spark, base_dir))
 
 
 def channel_rfm_segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shoppers and mean metrics per RFM segment from the channel totals."""
     return channels.channel_rfm_segment_profile(
         channels.rfm_from_channels(_prepared_channels(spark, base_dir)))
 
@@ -210,10 +237,12 @@ def _channel_audience(spark: SparkSession, base_dir: str, name: str, build) -> D
 
 
 def new_brand_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Champion and loyal shoppers interested in women's items, written as an id list."""
     return _channel_audience(spark, base_dir, "new_brand_audience", audiences.new_brand_audience)
 
 
 def discount_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lapsed, hibernating and new shoppers interested in men's or children's items, as an id list."""
     return _channel_audience(spark, base_dir, "discount_audience", audiences.discount_audience)
 
 
@@ -251,6 +280,7 @@ def _summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per repeat customer: purchase span and age in weeks, invoices and average spend."""
     return _summary(spark, base_dir)
 
 
@@ -290,18 +320,21 @@ def fit_gamma_gamma(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bgnbd_log_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer purchase-model log-likelihood at the example parameters."""
     s = _summary(spark, base_dir)
     return s.select("customer_id", bgnbd.log_likelihood(
         "frequency", "recency_weeks", "age_weeks", EXAMPLE_PURCHASE_PARAMS).alias("log_likelihood"))
 
 
 def gamma_gamma_log_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer spend-model log-likelihood at the example parameters."""
     s = _summary(spark, base_dir)
     return s.select("customer_id", gamma_gamma.log_likelihood(
         "frequency", "monetary", EXAMPLE_SPEND_PARAMS).alias("log_likelihood"))
 
 
 def bgnbd_expected_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected purchases in 1, 4 and 12 weeks at the example parameters."""
     s = predict.with_purchase_series(_summary(spark, base_dir), list(predict.FORECAST_WEEKS.values()),
                                      EXAMPLE_PURCHASE_PARAMS)
     return s.select("customer_id", *[predict.purchases(w, EXAMPLE_PURCHASE_PARAMS).alias(name)
@@ -309,6 +342,7 @@ def bgnbd_expected_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def total_expected_purchases(spark: SparkSession, base_dir: str, weeks: int = 12) -> DataFrame:
+    """Expected purchases of all repeat customers in the next weeks at the example parameters."""
     s = predict.with_purchase_series(_summary(spark, base_dir), [float(weeks)], EXAMPLE_PURCHASE_PARAMS)
     return s.agg(F.lit(weeks).alias("weeks"), F.count(F.lit(1)).alias("customers"),
                  F.coalesce(F.sum(predict.purchases(float(weeks), EXAMPLE_PURCHASE_PARAMS)),
@@ -316,16 +350,19 @@ def total_expected_purchases(spark: SparkSession, base_dir: str, weeks: int = 12
 
 
 def frequency_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual against model-expected customers per purchase count at the example parameters."""
     return predict.frequency_calibration(_summary(spark, base_dir), EXAMPLE_PURCHASE_PARAMS)
 
 
 def gamma_gamma_expected_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected spend per purchase at the example spend parameters."""
     s = _summary(spark, base_dir)
     return s.select("customer_id", gamma_gamma.expected_average_profit(
         "frequency", "monetary", EXAMPLE_SPEND_PARAMS).alias("expected_average_profit"))
 
 
 def discounted_clv_fixed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three-month discounted value at the example purchase and spend parameters."""
     s = predict.with_purchase_series(_summary(spark, base_dir), predict.clv_horizons(), EXAMPLE_PURCHASE_PARAMS)
     return s.select("customer_id", predict.discounted_clv(
         EXAMPLE_PURCHASE_PARAMS, EXAMPLE_SPEND_PARAMS).alias("clv"))
@@ -351,6 +388,7 @@ def predicted_cltv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predicted_clv_segment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean and sum of each predicted metric per predicted value segment."""
     return predict.predicted_segment_profile(_predicted(spark, base_dir))
 
 
@@ -362,20 +400,24 @@ def _top_predicted(spark: SparkSession, base_dir: str, metric: str, columns: lis
 
 
 def top_predicted_clv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten customers with the highest predicted 3-month value."""
     return _top_predicted(spark, base_dir, "clv", ["clv", "expected_purc_3_month", "expected_average_profit"])
 
 
 def top_expected_purchases_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten customers expected to buy most in the next week."""
     return _top_predicted(spark, base_dir, "expected_purc_1_week",
                           ["expected_purc_1_week", "frequency", "recency_weeks", "age_weeks"])
 
 
 def top_expected_purchases_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten customers expected to buy most in the next four weeks."""
     return _top_predicted(spark, base_dir, "expected_purc_1_month",
                           ["expected_purc_1_month", "frequency", "recency_weeks", "age_weeks"])
 
 
 def top_expected_average_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten customers with the highest expected spend per purchase."""
     return _top_predicted(spark, base_dir, "expected_average_profit",
                           ["expected_average_profit", "frequency", "monetary"])
 
@@ -386,6 +428,7 @@ def holdout_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def historical_vs_predicted_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Historical value and segment with the predicted value and segment attached."""
     lines = tables.invoice_lines(spark, base_dir)
     history = cltv.historical_cltv(lines).select(
         "customer_id", "total_purchase", "cltv", F.col("segment").alias("value_segment"))
@@ -414,18 +457,21 @@ def ingest_invoice_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def workbook_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFM segments from the first-year sheets of all landed workbooks, written as CSV."""
     lines, folder = _ingest_workbooks(spark, base_dir, "workbook_rfm_segments", [ingest.FIRST_YEAR_SHEET])
     result = rfm.rfm_segments(ingest.as_invoice_lines(lines, ingest.FIRST_YEAR_SHEET))
     return write_csv(result, f"{folder}/result")
 
 
 def workbook_historical_cltv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Historical value from the first-year sheets of all landed workbooks, written as CSV."""
     lines, folder = _ingest_workbooks(spark, base_dir, "workbook_historical_cltv", [ingest.FIRST_YEAR_SHEET])
     result = cltv.historical_cltv(ingest.as_invoice_lines(lines, ingest.FIRST_YEAR_SHEET))
     return write_csv(result, f"{folder}/result")
 
 
 def workbook_predicted_cltv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted value from the second-year sheets of all landed workbooks, written as CSV."""
     lines, folder = _ingest_workbooks(spark, base_dir, "workbook_predicted_cltv", [ingest.SECOND_YEAR_SHEET])
     run = predict.predicted_cltv(ingest.as_invoice_lines(lines, ingest.SECOND_YEAR_SHEET))
     _write_fits(spark, folder, run)
@@ -455,6 +501,7 @@ def _csv_prepared(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFra
 
 
 def channel_csv_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFM segments per shopper from all landed CSV exports, written as CSV."""
     prepared, folder = _csv_prepared(spark, base_dir, "channel_csv_rfm_segments")
     return write_csv(channels.rfm_from_channels(prepared), f"{folder}/result")
 
@@ -473,18 +520,22 @@ def channel_csv_audiences(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- RFM over time and markets
 
 def rfm_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers and spend per (segment a year in, segment now) pair."""
     return history.segment_migration(tables.invoice_lines(spark, base_dir))
 
 
 def monthly_rfm_segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segment sizes and spend at every month start, each month ranked on its own history."""
     return history.monthly_segment_counts(tables.invoice_lines(spark, base_dir))
 
 
 def country_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFM scores and segments with customers ranked within their country."""
     return history.country_rfm_segments(tables.invoice_lines(spark, base_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFM scores from approximate quantile edges, without a sort of the customer table."""
     return approx_rfm.approx_rfm_scores(tables.invoice_lines(spark, base_dir))
 
 
