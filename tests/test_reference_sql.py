@@ -70,3 +70,20 @@ def test_matches_reference_sql(spark, name, job, sql, key, folder):
     actual = job(spark, data_dir).toPandas()
     expected = duckdb_frame(reference.load(sql), data_dir)
     assert_same_rows(actual, expected, key, rel=1e-9 if "likelihood" not in name else 1e-8)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_value_segment_migration(spark, folder):
+    from tests.conftest import data_root
+
+    data_dir = str(data_root() / folder)
+    actual = jobs.cltv_value_segment_migration(spark, data_dir).toPandas()
+    totals = reference.load("customer_totals")
+    expected = duckdb_frame(f"""
+        WITH after AS ({totals}),
+        cut AS (SELECT make_timestamp(year(min(invoice_date)) + 1, 1, 1, 0, 0, 0) AS c FROM ({reference.load("clean_invoice_lines")})),
+        before AS (SELECT * FROM (WITH invoice_lines AS (SELECT * FROM invoice_lines WHERE invoice_date < (SELECT c FROM cut)) SELECT * FROM ({totals})))
+        SELECT b.segment AS segment_before, a.segment AS segment_after, count(*) AS customer_count,
+               CAST(sum(CAST(a.total_purchase AS DECIMAL(38, 2))) AS DOUBLE) AS total_purchase_sum
+        FROM after a LEFT JOIN before b USING (customer_id) GROUP BY 1, 2""", data_dir)
+    assert_same_rows(actual, expected, ["segment_before", "segment_after"])

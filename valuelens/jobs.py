@@ -524,6 +524,11 @@ def rfm_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.segment_migration(tables.invoice_lines(spark, base_dir))
 
 
+def cltv_value_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers and spend per (value quartile a year in, value quartile now) pair."""
+    return history.value_segment_migration(tables.invoice_lines(spark, base_dir))
+
+
 def monthly_rfm_segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment sizes and spend at every month start, each month ranked on its own history."""
     return history.monthly_segment_counts(tables.invoice_lines(spark, base_dir))
