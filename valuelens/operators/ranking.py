@@ -111,11 +111,12 @@ class RankTable:
 
 
 def _group_offsets(ranked: DataFrame, groups: list[str], weight: Column, rank_col: str,
-                   n_col: str) -> DataFrame:
+                   n_col: str, group_rows: int | None = None) -> DataFrame:
     """Turn global positions into positions within each group, and add each group's size."""
     stats = ranked.groupBy(*groups).agg(F.min("_vl_before").alias("_vl_start"),
                                         F.sum(weight).cast("long").alias(n_col))
-    group_rows = stats.count()
+    if group_rows is None:
+        group_rows = stats.count()
     stats = F.broadcast(stats) if group_rows <= BROADCAST_ROWS else stats
     return (ranked.join(stats, on=groups, how="inner")
             .withColumn(rank_col, (F.col("_vl_before") - F.col("_vl_start") + 1).cast("long"))
@@ -130,22 +131,43 @@ def _present(df: DataFrame, column: str) -> Column:
     return test
 
 
+def sizes(df: DataFrame, values: list[str], groups: list[str] | tuple = ()) -> dict:
+    """Everything the rankings of ``values`` need to know about ``df``, in one aggregate.
+
+    Per value column: ``rows`` (distinct group and value pairs), ``total`` (values present);
+    and ``groups`` (distinct groups).
+    """
+    groups = list(groups)
+    aggs = []
+    for i, v in enumerate(values):
+        present = _present(df, v)
+        aggs += [F.count_distinct(F.when(present, F.struct(*groups, v))).alias(f"k{i}"),
+                 F.count_if(present).alias(f"n{i}")]
+    if groups:
+        aggs.append(F.count_distinct(F.struct(*groups)).alias("g"))
+    row = df.agg(*aggs).first()
+    found = {v: {"rows": int(row[f"k{i}"]), "total": int(row[f"n{i}"])} for i, v in enumerate(values)}
+    found["groups"] = int(row["g"]) if groups else None
+    return found
+
+
 def value_ranks(df: DataFrame, value: str, groups: list[str] | tuple[str, ...] = (),
                 rank_col: str = "rank", n_col: str = "n",
-                rows_per_range: int = ROWS_PER_RANGE) -> RankTable:
+                rows_per_range: int = ROWS_PER_RANGE, known: dict | None = None) -> RankTable:
     """SQL ``RANK()`` of ``value`` ascending (ties share the lowest rank) within ``groups``.
 
     Returns one row per distinct (groups, value) with the rank and the number of values in the
-    group; NULL and NaN values are not ranked.
+    group; NULL and NaN values are not ranked. ``known`` takes the result of :func:`sizes`.
     """
     groups = list(groups)
     counted = (df.filter(_present(df, value))
                .groupBy(*groups, value).agg(F.count(F.lit(1)).alias(_WEIGHT)))
-    stats = counted.agg(F.count(F.lit(1)).alias("k"), F.sum(_WEIGHT).alias("n")).first()
-    rows, total = int(stats["k"]), int(stats["n"] or 0)
+    if known is None:
+        known = sizes(df, [value], groups)
+    rows, total = known[value]["rows"], known[value]["total"]
     ranked = running_totals(counted, groups + [value], _WEIGHT, "_vl_before", rows, rows_per_range)
     if groups:
-        ranked = _group_offsets(ranked, groups, F.col(_WEIGHT), rank_col, n_col)
+        ranked = _group_offsets(ranked, groups, F.col(_WEIGHT), rank_col, n_col, known["groups"])
     else:
         ranked = (ranked.withColumn(rank_col, F.col("_vl_before") + 1)
                   .withColumn(n_col, F.lit(total).cast("long")).drop("_vl_before"))
@@ -154,19 +176,21 @@ def value_ranks(df: DataFrame, value: str, groups: list[str] | tuple[str, ...] =
 
 def row_numbers(df: DataFrame, value: str, tie_cols: list[str], groups: list[str] | tuple = (),
                 rank_col: str = "row_number", n_col: str = "n",
-                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                rows_per_range: int = ROWS_PER_RANGE, known: dict | None = None) -> DataFrame:
     """SQL ``ROW_NUMBER()`` ordered by ``value`` then ``tie_cols`` within ``groups``.
 
-    ``(groups, value, tie_cols)`` must be unique. Rows with a NULL value get NULL.
+    ``(groups, value, tie_cols)`` must be unique. Rows with a NULL value get NULL. ``known``
+    takes the result of :func:`sizes` (its ``total`` is the row count here).
     """
     groups = list(groups)
     valued = df.filter(_present(df, value))
     missing = df.filter(~_present(df, value))
-    rows = valued.count()
+    rows = valued.count() if known is None else known[value]["total"]
     ranked = running_totals(valued, groups + [value] + list(tie_cols), None, "_vl_before", rows,
                             rows_per_range)
     if groups:
-        ranked = _group_offsets(ranked, groups, F.lit(1), rank_col, n_col)
+        ranked = _group_offsets(ranked, groups, F.lit(1), rank_col, n_col,
+                                None if known is None else known["groups"])
     else:
         ranked = (ranked.withColumn(rank_col, F.col("_vl_before") + 1)
                   .withColumn(n_col, F.lit(rows).cast("long")).drop("_vl_before"))

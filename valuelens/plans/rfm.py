@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from valuelens.functions.dates import elapsed_days, ntz_literal
 from valuelens.functions.money import money
 from valuelens.operators.cleaning import AMOUNT, clean_lines
-from valuelens.operators.ranking import ROWS_PER_RANGE, quantile_bucket, row_numbers, value_ranks
+from valuelens.operators.ranking import ROWS_PER_RANGE, quantile_bucket, row_numbers, sizes, value_ranks
 from valuelens.operators.segments import score_codes, segment_of
 from valuelens.session import materialize
 
@@ -76,9 +76,10 @@ def score_rfm(metrics: DataFrame, id_col: str = "customer_id", groups: list[str]
     """
     groups = list(groups)
     base = materialize(metrics)
-    recency = value_ranks(base, "recency", groups, "_r_rank", "_r_n", rows_per_range)
-    monetary = value_ranks(base, "monetary", groups, "_m_rank", "_m_n", rows_per_range)
-    scored = row_numbers(base, "frequency", [id_col], groups, "_f_rank", "_f_n", rows_per_range)
+    known = sizes(base, ["recency", "monetary", "frequency"], groups)
+    recency = value_ranks(base, "recency", groups, "_r_rank", "_r_n", rows_per_range, known)
+    monetary = value_ranks(base, "monetary", groups, "_m_rank", "_m_n", rows_per_range, known)
+    scored = row_numbers(base, "frequency", [id_col], groups, "_f_rank", "_f_n", rows_per_range, known)
     scored = monetary.attach(recency.attach(scored))
     scored = scored.select(
         "*",
