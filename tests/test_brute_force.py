@@ -87,3 +87,39 @@ def test_channel_csv_against_csv_module(spark, folder):
     for key, values in expected.items():
         for name, value in values.items():
             assert got[key][name] == value, (key, name)
+
+
+def _local_minimum(objective, best, reported):
+    assert objective(best) == pytest.approx(reported, rel=1e-9)
+    for i in range(len(best)):
+        for step in (0.999, 1.001):
+            moved = list(best)
+            moved[i] *= step
+            assert objective(moved) >= reported - 1e-9 * abs(reported)
+
+
+def test_fits_minimize_their_objectives(spark):
+    import numpy as np
+
+    from valuelens.models import numeric
+
+    data = str(data_root() / "sf0.01")
+    summary = jobs.lifetime_summary(spark, data).toPandas()
+    purchase = jobs.fit_bgnbd(spark, data).first()
+    scale = 10.0 / summary["age_weeks"].max()
+    hist = summary.assign(x=summary["frequency"].astype(float), t_x=summary["recency_weeks"] * scale,
+                          T=summary["age_weeks"] * scale, c=1.0)
+
+    def bgnbd_objective(theta):
+        return -numeric.bgnbd_kernel(*theta)(hist)[0] / len(hist) + 0.001 * float(np.dot(theta, theta))
+
+    _local_minimum(bgnbd_objective, [purchase["r"], purchase["alpha"] * scale, purchase["a"], purchase["b"]],
+                   purchase["objective"])
+    spend = jobs.fit_gamma_gamma(spark, data).first()
+    rows = summary.assign(x=summary["frequency"].astype(float), m=summary["monetary"], c=1.0)
+
+    def spend_objective(theta):
+        return -numeric.gamma_gamma_kernel(*theta)(rows)[0] / len(rows) + 0.01 * float(np.dot(theta, theta))
+
+    _local_minimum(spend_objective, [spend["p"], spend["q"], spend["v"]], spend["objective"])
+    assert purchase["customers"] == spend["customers"] == len(summary)
