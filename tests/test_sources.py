@@ -105,3 +105,48 @@ def test_csv_round_trip(spark, tmp_path_factory):
 
 def test_channel_schema_columns():
     assert ingest.CHANNEL_CSV_COLUMNS[2:] == [f.name for f in CUSTOMER_CHANNELS.fields]
+
+
+def _cell(ref: str, value, strings: list[str]) -> str:
+    """One cell as the test's writer stores it: numbers, shared strings or inline strings."""
+    if value is None:
+        return ""
+    if isinstance(value, (int, float)):
+        return f'<c r="{ref}"><v>{value!r}</v></c>'
+    if len(value) % 2:
+        return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_escape(value)}</t></is></c>'
+    strings.append(value)
+    return f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>'
+
+
+def _escape(text: str) -> str:
+    return text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
+
+
+def test_workbook_round_trip(spark, sf001):
+    from valuelens.sources import tables
+
+    columns = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country"]
+    lines = tables.invoice_lines(spark, sf001).select(*columns).orderBy("ingested_at", "invoice", "stock_code").limit(300)
+    source = [r.asDict() for r in lines.collect()]
+    strings = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+    header = '<row r="1">' + "".join(f'<c r="{c}1" t="s"><v>{i}</v></c>' for i, c in enumerate("ABCDEFGH")) + "</row>"
+    body = []
+    for n, row in enumerate(source, start=2):
+        serial = (row["invoice_date"] - dt.datetime(1899, 12, 30)).total_seconds() / 86400.0
+        values = [int(row["invoice"]) if row["invoice"].isdigit() else row["invoice"],
+                  int(row["stock_code"]) if row["stock_code"].isdigit() else row["stock_code"],
+                  row["description"], row["quantity"], serial,
+                  None if row["price"] != row["price"] else row["price"], row["customer_id"], row["country"]]
+        body.append(f'<row r="{n}">' + "".join(_cell(f"{c}{n}", v, strings) for c, v in zip("ABCDEFGH", values)) + "</row>")
+    book = _workbook({"Lines 2022": _sheet([header, *body])}, [_escape(s) for s in strings])
+    files = spark.createDataFrame([("w/real.xlsx", bytearray(book))], "path string, content binary")
+    decoded = {r["row_number"]: r for r in ingest.workbook_lines(ingest.decode_workbooks(files, ["Lines 2022"])).collect()}
+    assert len(decoded) == len(source)
+    for n, row in enumerate(source, start=2):
+        got = decoded[n]
+        for column in columns:
+            want = row[column]
+            if column == "price" and want != want:
+                want = None
+            assert got[column] == want, (n, column)
