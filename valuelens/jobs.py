@@ -110,8 +110,9 @@ def approx_outlier_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = []
     for c in ("quantity", "price"):
         lo, hi = q[c]
-        low = None if lo is None else lo - 1.5 * (hi - lo)
-        up = None if lo is None else hi + 1.5 * (hi - lo)
+        factor = cleaning.OUTLIER_FACTOR
+        low = None if lo is None else lo - factor * (hi - lo)
+        up = None if lo is None else hi + factor * (hi - lo)
         rows.append((c, lo, hi, low, up))
     return spark.createDataFrame(rows, "column_name string, q01 double, q99 double, "
                                        "low_limit double, up_limit double")
