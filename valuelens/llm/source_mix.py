@@ -25,6 +25,8 @@ WEIGHTS = (5, 2, 1)
 SHARE, MOST = 1.5, 2
 #: Documents whose probabilities move together in one task.
 BLOCK = 16384
+#: The smallest documents of a source, kept for the landing so that it can come close to the target.
+LANDING = 10
 
 
 def word_counts(docs: DataFrame, *keep: str) -> DataFrame:
@@ -104,9 +106,12 @@ def _move(rows: DataFrame, last: bool) -> DataFrame:
         order = np.lexsort((table["size"].to_numpy(), table["doc_id"].to_numpy(), table["spread"].to_numpy()))
         table = table.take(order)
         draw = np.random.default_rng([int(key[0].as_py()) & (2**63 - 1), int(key[1].as_py())])
-        chance = flight(table["chance"].to_numpy(), table["size"].to_numpy(), draw)
+        chance, size = table["chance"].to_numpy().copy(), table["size"].to_numpy()
+        held = np.argsort(size, kind="stable")[:LANDING] if last else []
+        moving = np.setdiff1d(np.arange(len(size)), held)
+        chance[moving] = flight(chance[moving], size[moving], draw)
         if last:
-            chance = land(chance, table["size"].to_numpy())
+            chance = land(chance, size)
         return table.set_column(names.index("chance"), "chance", pa.array(chance))
 
     return rows.groupBy("source_key", "block").applyInArrow(decide, rows.schema)
