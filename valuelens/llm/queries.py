@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import jaccard_join, length_buckets, rule_ledger, secret_scan, source_mix
+from valuelens.llm import context_tree, jaccard_join, length_buckets, rule_ledger, secret_scan, source_mix, token_files
+from valuelens.session import new_run_dir
 from valuelens.sources.tables import read_table
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return context_tree.score(read_table(spark, folder, "documents"), held_out)
+
+
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Bucket, batch and slot of every document."""
     return length_buckets.pack(read_table(spark, folder, "documents"))
@@ -36,3 +45,11 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return rule_ledger.apply_policy(rule_ledger.ledger(read_table(spark, folder, "documents")), "v1").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base.alias("base_failed"), "kept", "failed", "n_lines", "n_letters", "n_upper")
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents, read them back and give each document's place and checksum."""
+    path = new_run_dir(spark, "token_ids")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write(read_table(spark, folder, "documents"), path, tokenizer)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -24,7 +24,7 @@ WEIGHTS = (5, 2, 1)
 #: Words to take as a share of all words, and the most copies of a document.
 SHARE, MOST = 1.5, 2
 #: Documents whose probabilities move together in one task.
-BLOCK = 16384
+BLOCK = 4096
 #: The smallest documents of a source, kept for the landing so that it can come close to the target.
 LANDING = 10
 
@@ -114,7 +114,7 @@ def _move(rows: DataFrame, last: bool) -> DataFrame:
             chance = land(chance, size)
         return table.set_column(names.index("chance"), "chance", pa.array(chance))
 
-    return rows.groupBy("source_key", "block").applyInArrow(decide, rows.schema)
+    return rows.repartition("source_key", "block").groupBy("source_key", "block").applyInArrow(decide, rows.schema)
 
 
 def _copies(sizes: DataFrame) -> DataFrame:
