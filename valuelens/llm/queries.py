@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuelens.llm import context_tree, jaccard_join, length_buckets, rule_ledger, secret_scan, source_mix, token_files
+from valuelens.llm import (
+    context_tree, jaccard_join, length_buckets, repeated_bytes, repeated_passages, rule_ledger, secret_scan, source_mix, token_files)
 from valuelens.session import new_run_dir
 from valuelens.sources.tables import read_table
 
@@ -53,3 +54,13 @@ def token_id_files(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write(read_table(spark, folder, "documents"), path, tokenizer)
     return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that are left when repeated passages of 35 words are removed."""
+    return repeated_passages.remove(read_table(spark, folder, "documents")).drop("kept_text")
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that are left when repeated strings of 400 bytes are removed."""
+    return repeated_bytes.remove(read_table(spark, folder, "documents")).drop("kept")

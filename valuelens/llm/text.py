@@ -37,7 +37,7 @@ def slices(batches, column: str = "text", max_bytes: int = SLICE_BYTES) -> Itera
 
 def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all rows in one array, and the offsets of the rows in it."""
-    filled = pc.fill_null(column, "")
+    filled = pc.fill_null(column, pa.scalar(b"", pa.binary()).cast(column.type))
     width = np.int64 if pa.types.is_large_string(filled.type) else np.int32
     _, offsets, data = filled.buffers()
     if len(filled) == 0 or data is None:
@@ -87,6 +87,11 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit value for each byte."""
+    return _BYTE[data]
+
+
 def byte_sums(data: np.ndarray) -> np.ndarray:
     return prefix_sums(_BYTE[data])
 
