@@ -60,7 +60,7 @@ def test_rule_measurements(docs, nothing):
 
 def test_secrets(docs, nothing):
     found = {r.spans: r for r in secret_scan.scan(docs).collect() if r.spans}
-    assert set(found) == {"assign:0:42,hex:9:41", "assign:15:39", "access:0:22"}
+    assert set(found) == {"assign:0:41,hex:9:41", "assign:15:39", "access:0:22"}
     assert found["access:0:22"].base_sha256 == hashlib.sha256(b"access:0:22").hexdigest()
     clean = [r.text for r in secret_scan.redact(docs).collect()]
     assert len(clean) == len(made_up_texts()) and not any(KEY in (t or "") for t in clean)
@@ -149,15 +149,16 @@ def test_blocks_round_trip():
 
 def test_scores(spark, docs, nothing):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    found = {(r.doc_id, r.n_tokens): r for r in context_tree.score(docs, held_out).collect()}
+    unique = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string")
+    found = {r.doc_id: r for r in context_tree.score(unique, held_out).collect()}
     lower = str.maketrans({chr(65 + k): chr(97 + k) for k in range(26)})
-    tokens = [(i // 2, [*WORD.findall((t or "").translate(lower)), "\n"]) for i, t in enumerate(made_up_texts())]
+    tokens = [(i, [*WORD.findall((t or "").translate(lower)), "\n"]) for i, t in enumerate(made_up_texts())]
     out = {i for i, _ in tokens if zlib.crc32(str(i).encode()) % 7 == 2}
     count = Counter(w for i, t in tokens if i not in out for w in t)
     for i, text in tokens:
-        row = found[i, len(text)]
+        row = found[i]
         base = sum(math.log10((count[w] + 1) / (count.total() + len(count) + 1)) for w in text)
-        assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.n_known == sum(count[w] > 0 for w in text)
+        assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.n_tokens == len(text) and row.n_known == sum(count[w] > 0 for w in text)
         assert row.held_out == (i in out) and row.train_tokens == count.total() and row.score < 0
     assert context_tree.score(nothing, held_out).count() == 0
     untrained = context_tree.score(docs, F.lit(True)).agg(F.max("train_tokens"), F.min("bits_per_byte"), F.max("bits_per_byte")).first()

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuelens.llm import (
-    context_tree, jaccard_join, length_buckets, repeated_bytes, repeated_passages, rule_ledger, secret_scan, source_mix, token_files)
+    context_tree, jaccard_join, length_buckets, repeated_bytes, repeated_passages, rule_ledger, secret_scan, source_mix, token_files,
+    vector_graph)
 from valuelens.session import new_run_dir
 from valuelens.sources.tables import read_table
 
@@ -64,3 +65,8 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that are left when repeated strings of 400 bytes are removed."""
     return repeated_bytes.remove(read_table(spark, folder, "documents")).drop("kept")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding."""
+    return vector_graph.near_duplicates(read_table(spark, folder, "embeddings"))

@@ -107,7 +107,7 @@ def _move(rows: DataFrame, last: bool) -> DataFrame:
         table = table.take(order)
         draw = np.random.default_rng([int(key[0].as_py()) & (2**63 - 1), int(key[1].as_py())])
         chance, size = table["chance"].to_numpy().copy(), table["size"].to_numpy()
-        held = np.argsort(size, kind="stable")[:LANDING] if last else []
+        held = np.argsort(np.where(size > 0, size, size.max() + 1), kind="stable")[:LANDING] if last else []
         moving = np.setdiff1d(np.arange(len(size)), held)
         chance[moving] = flight(chance[moving], size[moving], draw)
         if last:

@@ -45,7 +45,7 @@ def _beam(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entry: np
             new = links[best[active, pick]]
             fresh = ~seen[active[:, None], new]
             seen[active[:, None], new] = True
-            found = np.where(fresh, np.einsum("ijk,ik->ij", vectors[new], q[active]), -2.0).astype(np.float32)
+            found = np.where(fresh, np.einsum("ijk,ik->ij", vectors[np.minimum(new, len(vectors) - 1)], q[active]), -2.0).astype(np.float32)
             every = np.concatenate((similar[active], found), axis=1)
             order = np.argsort(-every, axis=1, kind="stable")[:, :width]
             similar[active] = np.take_along_axis(every, order, 1)
@@ -121,7 +121,7 @@ def linked(index: np.ndarray, queries: np.ndarray, own: np.ndarray, threshold: f
     enough of their links; a beam as wide as the index compares everything.
     """
     world, n = SmallWorld(index), len(index)
-    audit = np.arange(0, len(queries), max(1, int(len(queries) * AUDITED and 1 / AUDITED)))
+    audit = np.arange(0, len(queries), int(1 / AUDITED))
     truth = queries[audit] @ index.T >= threshold
     truth[np.flatnonzero(own[audit] >= 0), own[audit][own[audit] >= 0]] = False
     width = BEAM
@@ -130,9 +130,7 @@ def linked(index: np.ndarray, queries: np.ndarray, own: np.ndarray, threshold: f
             near = (np.flatnonzero(q @ index.T >= threshold) for q in queries)
         else:
             found = world.search(queries, width)
-            close = np.einsum("ijk,ik->ij", index[found], queries) >= threshold if len(queries) * width < 1 << 16 else np.concatenate(
-                [np.einsum("ijk,ik->ij", index[found[k:k + 1024]], queries[k:k + 1024]) >= threshold for k in range(0, len(queries), 1024)])
-            near = (f[c] for f, c in zip(found, close & (found >= 0)))
+            near = (f[(f >= 0) & (index[f] @ q >= threshold)] for f, q in zip(found, queries))
         root = graph.local_roots(n + len(queries), ((n + i, np.append(x, own[i]) if own[i] >= 0 else x) for i, x in enumerate(near)))
         met = root[n + audit][:, None] == root[None, :n]
         if width >= n or (truth & met).sum() >= RECALL * truth.sum():
@@ -142,8 +140,7 @@ def linked(index: np.ndarray, queries: np.ndarray, own: np.ndarray, threshold: f
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     """Unit vectors in double precision from rows of bytes."""
-    raw = np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
-    return raw
+    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
 def _unit_vectors(table: DataFrame) -> DataFrame:
