@@ -124,7 +124,19 @@ class Tree:
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability of a block of bits under the Krichevsky-Trofimov estimate."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    out, some = np.zeros_like(zeros), zeros + ones > 0
+    a, b = zeros[some], ones[some]
+    out[some] = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1.0) - np.log(np.pi)
+    return out
+
+
+def _sums(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """Sums of the rows of each group."""
+    order = np.argsort(group, kind="stable")
+    met, first = np.unique(group[order], return_index=True)
+    out = np.zeros((groups, values.shape[1]))
+    out[met] = np.add.reduceat(values[order], first)
+    return out
 
 
 def weigh(depth: np.ndarray, key: np.ndarray, n: np.ndarray) -> Tree:
@@ -152,10 +164,8 @@ def weigh(depth: np.ndarray, key: np.ndarray, n: np.ndarray) -> Tree:
         if below is None:
             total, weight = own, np.ones_like(own)
         else:
-            inner, rest = np.zeros_like(own), [zeros.copy(), ones.copy()]
-            np.add.at(inner, parents[d + 1], below)
-            for side in (0, 1):
-                np.subtract.at(rest[side], parents[d + 1], bits[d + 1][side])
+            inner = _sums(below, parents[d + 1], len(own))
+            rest = (x - _sums(y, parents[d + 1], len(own)) for x, y in zip(bits[d], bits[d + 1]))
             total = np.logaddexp(own, inner + _log_kt(*rest)) - np.log(2)
             weight = np.exp(own - np.log(2) - total)
         weights.insert(0, weight)
