@@ -9,6 +9,7 @@ beside them stands an index with the place of each document's ids.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ BLOCK_IDS = 4096
 PERCENTILE = 95
 END_ID = 2
 #: Words whose ids a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 2_000_000
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -66,28 +67,39 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[int, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words are ascending hashes, each with the place and number of its ids in one array."""
+        self._words, self._begins, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.array([END_ID], np.uint32)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the number of each text's ids."""
         data, offsets = tx.buffers(column)
         starts, ends, first = tx.words(data, offsets)
         hashes, at, word = np.unique(tx.stretch_hashes(tx.byte_sums(data), starts, ends), return_index=True, return_inverse=True)
-        if len(self._known) > REMEMBERED:
-            self._known = {}
-        names = hashes.tolist()
-        new = [i for i, h in enumerate(names) if h not in self._known]
-        raw = data.tobytes()
-        texts = [raw[starts[at[i]]:ends[at[i]]].decode() for i in new]
-        for i, found in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self._known[names[i]] = np.array(found.ids, np.uint32)
-        ids = [self._known[h] for h in names] + [np.array([END_ID], np.uint32)]
-        sizes = np.array([len(x) for x in ids])
-        begins = np.cumsum(sizes) - sizes
-        word = np.insert(word, first[1:], len(names))
+        if len(self._words) > REMEMBERED:
+            self._forget()
+        place = np.searchsorted(self._words, hashes)
+        new = np.ones(len(hashes), dtype=bool)
+        old = place < len(self._words)
+        new[old] = self._words[place[old]] != hashes[old]
+        if new.any():
+            raw = data.tobytes()
+            texts = [raw[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes = np.array([len(x) for x in found])
+            self._begins = np.insert(self._begins, place[new], len(self._ids) + np.cumsum(sizes) - sizes)
+            self._sizes = np.insert(self._sizes, place[new], sizes)
+            self._words = np.insert(self._words, place[new], hashes[new])
+            self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())))
+        place = np.searchsorted(self._words, hashes)
+        begins, sizes = np.append(self._begins[place], 0), np.append(self._sizes[place], 1)
+        word = np.insert(word, first[1:], len(hashes))
         lengths = sizes[word]
         place = np.cumsum(lengths) - lengths
-        out = np.concatenate(ids)[np.repeat(begins[word] - place, lengths) + np.arange(lengths.sum())]
+        out = self._ids[np.repeat(begins[word] - place, lengths) + np.arange(lengths.sum())]
         return out, np.add.reduceat(lengths, first[:-1] + np.arange(len(first) - 1))
 
 
