@@ -6,13 +6,13 @@ import pytest
 
 from valuelens.plans import contacts as rules
 
-# Invented contacts.
+# People made up for the test.
 EXAMPLE = [
-    (1, "John Doe", 25, "johndoe@gmail.com"),
-    (2, "Jane Smith 123", 30, "jane.smith@yahoo.com"),
-    (3, "Alice Brown", 45, "alice_brown@outlook.com"),
-    (4, "Bob Johnson", 50, "bob.johnson@gmail.com"),
-    (5, "Charlie Lee 42", 35, "charlie_lee@yahoo.com"),
+    (1, "Jasmine Purdie", 61, "jasmine@post.example"),
+    (2, "Teodor Wick 7", 19, "wick@outlook.com"),
+    (3, "Ines Okafor", 33, "ines.o@yahoo.com"),
+    (4, "Jo Ferreira", 48, "jo@yahoo.example"),
+    (5, "Umar", 27, "umar@outlook.com"),
 ]
 SCHEMA = "id long, name string, age long, email string"
 
@@ -24,13 +24,13 @@ def example(spark):
 
 def test_report_matches_example(example):
     got = {r["id"]: r for r in rules.contact_regex_report(example).collect()}
-    assert [got[i]["last_name"] for i in range(1, 6)] == ["Doe", "123", "Brown", "Johnson", "42"]
+    assert [got[i]["last_name"] for i in range(1, 6)] == ["Purdie", "7", "Okafor", "Ferreira", "Umar"]
     assert [got[i]["domain_match"] for i in range(1, 6)] == [False, True, True, False, True]
     assert [got[i]["je_name"] for i in range(1, 6)] == [True, False, False, False, False]
-    assert [got[i]["has_digit"] for i in range(1, 6)] == [False, True, False, False, True]
-    assert [got[i]["two_words"] for i in range(1, 6)] == [True] * 5
+    assert [got[i]["has_digit"] for i in range(1, 6)] == [False, True, False, False, False]
+    assert [got[i]["two_words"] for i in range(1, 6)] == [True] * 4 + [False]
     masked = {r["id"]: r["name"] for r in rules.contact_mask_vowels(example).collect()}
-    assert masked[1] == "JXhn DXX" and masked[5] == "ChXrlXX LXX 42"
+    assert masked[1] == "JXsmXnX PXrdXX" and masked[5] == "UmXr"
 
 
 @pytest.mark.parametrize("name,last", [

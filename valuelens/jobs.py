@@ -8,6 +8,7 @@ parameters, a quarantine) write it into a fresh run folder under the output root
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,10 @@ from valuelens.models import bgnbd, gamma_gamma
 from valuelens.models.bgnbd import BgNbdParams
 from valuelens.models.gamma_gamma import GammaGammaParams
 from valuelens.plans import approx_rfm, audiences, channels, cltv, contacts, history, ingest, predict, profiles, rfm
-from valuelens.session import materialize, new_run_dir
+from valuelens.session import materialize, new_run_dir, state_dir
 from valuelens.sources import tables
 from valuelens.sources.sinks import export_ids, write_csv, write_table
-from valuelens.streaming import daily_merge
+from valuelens.streaming import daily_merge, spend_stream
 
 log = logging.getLogger("valuelens")
 
@@ -520,9 +521,14 @@ def channel_csv_audiences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- RFM over time and markets
 
+#: Start of the second year of sales, and the first and last month start of the segment history.
+MIGRATION_CUTOFF = dt.datetime(2023, 1, 1)
+SNAPSHOT_MONTHS = dt.datetime(2022, 2, 1), dt.datetime(2024, 1, 1)
+
+
 def rfm_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers and spend per (segment a year in, segment now) pair."""
-    return history.segment_migration(tables.invoice_lines(spark, base_dir))
+    return history.segment_migration(tables.invoice_lines(spark, base_dir), MIGRATION_CUTOFF)
 
 
 def cltv_value_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -532,7 +538,7 @@ def cltv_value_segment_migration(spark: SparkSession, base_dir: str) -> DataFram
 
 def monthly_rfm_segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment sizes and spend at every month start, each month ranked on its own history."""
-    return history.monthly_segment_counts(tables.invoice_lines(spark, base_dir))
+    return history.monthly_segment_counts(tables.invoice_lines(spark, base_dir), *SNAPSHOT_MONTHS)
 
 
 def country_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -548,7 +554,33 @@ def approx_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental tables
 
 def rfm_metrics_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the invoice lines day by day (by arrival) into a persistent metrics table."""
+    """Merge the invoice lines day by day (by arrival) into a persistent metrics table.
+
+    The table is kept for each source folder; a run merges only days that are not in it yet.
+    """
     state = daily_merge.merge_daily(spark, tables.invoice_lines(spark, base_dir),
-                                    new_run_dir(spark, "rfm_metrics_upsert"))
+                                    state_dir(spark, "rfm_metrics_upsert", base_dir))
     return daily_merge.rfm_metrics_table(state)
+
+
+def _stream_invoice_lines(spark: SparkSession, base_dir: str, job: str, with_segments: bool):
+    root = state_dir(spark, job, base_dir)
+    segments = f"{root}/segments" if with_segments else None
+    # A stream reads a pattern of files or folders; this one matches the table itself.
+    source = tables.table_path(base_dir, "invoice_line[s]")
+    return spend_stream.run_stream(spark, source, f"{root}/state", f"{root}/checkpoint", segments_root=segments), segments
+
+
+def streaming_customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running purchase totals per customer from a stream over the invoice-line files.
+
+    State and progress are kept for each source folder, so a later run reads only new files.
+    """
+    state, _ = _stream_invoice_lines(spark, base_dir, "streaming_customer_spend", False)
+    return spend_stream.spend_totals(state)
+
+
+def streaming_segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFM segment sizes after the latest micro-batch of a stream over the invoice-line files."""
+    _, segments = _stream_invoice_lines(spark, base_dir, "streaming_segment_counts", True)
+    return spend_stream.SegmentCounts(spark, segments).latest()

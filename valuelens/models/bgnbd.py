@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from valuelens.functions.special import log_add_exp, log_gamma
 from valuelens.models import numeric
-from valuelens.models.optimize import bfgs
+from valuelens.models.optimize import bfgs, require_converged
 from valuelens.session import materialize
 
 # Times are rescaled so that the oldest customer has this age during the fit.
@@ -112,6 +112,7 @@ def fit(summary: DataFrame, penalizer: float = 0.001, frequency: str = "frequenc
 
     result = bfgs(fun_grad, np.log(np.array(initial, dtype=float)))
     hist.unpersist()
+    require_converged(result, "purchase model")
     r, alpha_s, a, b = (float(v) for v in np.exp(result.x))
     params = BgNbdParams(r, alpha_s / scale, a, b)
     return BgNbdFit(params, float(result.fun), customers, result.iterations, result.evaluations,
@@ -127,9 +128,10 @@ def _hypergeometric_sum(big_a: float, big_b: float, big_c: Column, z: Column) ->
     """
     excess = F.greatest(F.lit(0.0), F.lit(big_a + big_b - 1.0) - big_c)
     geometric = F.ceil(F.lit(math.log(SERIES_TOLERANCE)) / F.log(z))
-    terms = F.least(F.lit(MAX_SERIES_TERMS),
-                    (geometric * (F.lit(1.0) + excess) + F.lit(20)).cast("int"))
-    terms = F.when(z <= F.lit(0.0), F.lit(1)).otherwise(terms)
+    terms = geometric * (F.lit(1.0) + excess) + F.lit(20)
+    too_long = F.raise_error(F.lit(f"the forecast series needs more than {MAX_SERIES_TERMS} terms at these parameters"))
+    terms = (F.when(z <= F.lit(0.0), F.lit(1)).when(terms > MAX_SERIES_TERMS, too_long.cast("int"))
+             .otherwise(terms.cast("int")))
 
     def step(acc, j):
         jd = j.cast("double")

@@ -9,6 +9,7 @@ checkpoints. Each run writes into a fresh sub-folder, so reruns never overwrite
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import logging
 import uuid
 
@@ -26,6 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -74,6 +76,11 @@ def new_run_dir(spark: SparkSession, job_name: str) -> str:
     return f"{output_root(spark)}/{job_name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def state_dir(spark: SparkSession, job_name: str, source: str) -> str:
+    """The folder in which an incremental job keeps its state for one source, the same in every run."""
+    return f"{output_root(spark)}/{job_name}/source-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 

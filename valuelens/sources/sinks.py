@@ -32,8 +32,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def export_ids(df: DataFrame, id_col: str, path: str, audience: str | None = None) -> tuple[DataFrame, int]:
-    """Write a one-column id list as CSV with a header, and report how many ids it holds."""
-    written = write_csv(df.select(id_col), path)
+    """Write a one-column id list as CSV with a header, and its size as a table beside it.
+
+    The ids lie in ``<path>/ids``; ``<path>/size`` has one row with ``audience`` and ``id_count``.
+    """
+    written = write_csv(df.select(id_col), f"{path}/ids")
     size = written.count()
+    write_table(df.sparkSession.createDataFrame([(audience or id_col, size)], "audience string, id_count bigint"), f"{path}/size")
     log.info("audience %s: %d ids written to %s", audience or id_col, size, path)
     return written, size

@@ -12,8 +12,9 @@ transaction log:
 * merging a committed batch again changes nothing, an attempt that stopped before its marker is
   ignored, and a restart resumes at the first batch without a marker;
 * the table itself is the per-customer aggregate of the committed increments;
-* a compaction writes that aggregate (and all pairs) as a snapshot of every batch up to ``v``,
-  committed by its own marker; reads then take the latest snapshot and only later increments.
+* a compaction writes that aggregate (and all pairs) as a snapshot whose marker lists the batches
+  it holds; reads take the largest usable snapshot and the increments of all other batches, so a
+  batch that is committed late, with a lower number than others, is never lost.
 
 Several pending batches (a backfill) are computed in one job, each only from the batches before
 it, and committed one by one in ascending order.
@@ -46,9 +47,9 @@ class CustomerState:
 
     # ------------------------------------------------------------ commit log
 
-    def _markers(self, folder_name: str = "_commits") -> dict[int, str]:
+    def _markers(self) -> dict[int, str]:
         """Committed batch -> attempt folder, from marker names ``<batch>-<attempt>``."""
-        folder = self._path(f"{self.root}/{folder_name}")
+        folder = self._path(f"{self.root}/_commits")
         if not self._fs.exists(folder):
             return {}
         found: dict[int, str] = {}
@@ -66,18 +67,27 @@ class CustomerState:
 
     # ------------------------------------------------------------ reading
 
+    def _snapshot(self, up_to: int | None = None) -> tuple[str | None, frozenset[int]]:
+        """The snapshot with the most batches, none of them after ``up_to``, and those batches."""
+        folder = self._path(f"{self.root}/_snapshots")
+        best: tuple[str | None, frozenset[int]] = (None, frozenset())
+        if self._fs.exists(folder):
+            for row in self.spark.read.text(f"{self.root}/_snapshots/*", wholetext=True).select(
+                    "value", F.input_file_name().alias("name")).collect():
+                held = frozenset(map(int, row["value"].split(",")))
+                if len(held) > len(best[1]) and (up_to is None or max(held) <= up_to):
+                    best = row["name"].rsplit("/", 1)[1], held
+        return best
+
     def _increments(self, kind: str, up_to: int | None = None) -> DataFrame:
-        """Committed rows of one kind up to ``up_to``: the latest snapshot plus later increments."""
-        snapshots = {v: a for v, a in self._markers("_snapshots").items() if up_to is None or v <= up_to}
-        base, covered = None, None
-        if snapshots:
-            covered = max(snapshots)
-            base = self.spark.read.schema(INCREMENT_COLUMNS).parquet(
-                f"{self.root}/snapshots/attempt={snapshots[covered]}/kind={kind}")
-        markers = {v: a for v, a in self._markers().items()
-                   if (up_to is None or v <= up_to) and (covered is None or v > covered)}
-        later = self._logged(kind, markers)
-        return later if base is None else base.unionByName(later)
+        """Committed rows of one kind up to ``up_to``: a snapshot plus the batches it does not hold."""
+        attempt, held = self._snapshot(up_to)
+        rest = self._logged(kind, {v: a for v, a in self._markers().items()
+                                   if (up_to is None or v <= up_to) and v not in held})
+        if attempt is None:
+            return rest
+        return self.spark.read.schema(INCREMENT_COLUMNS).parquet(
+            f"{self.root}/snapshots/attempt={attempt}/kind={kind}").unionByName(rest)
 
     def _logged(self, kind: str, markers: dict[int, str]) -> DataFrame:
         folder = f"{self.root}/increments"
@@ -102,7 +112,7 @@ class CustomerState:
         if not committed:
             return None
         version = committed[-1]
-        if version in self._markers("_snapshots"):
+        if self._snapshot()[1] == frozenset(committed):
             return version
         customers = self.customers(version).select(
             "customer_id", F.lit(None).cast("string").alias("invoice"), "line_count", "units", "spend",
@@ -113,7 +123,9 @@ class CustomerState:
         attempt = uuid.uuid4().hex
         customers.unionByName(pairs).write.mode("errorifexists").partitionBy("kind").parquet(
             f"{self.root}/snapshots/attempt={attempt}")
-        self._fs.create(self._path(f"{self.root}/_snapshots/{version}-{attempt}"), False).close()
+        marker = self._fs.create(self._path(f"{self.root}/_snapshots/{attempt}"), False)
+        marker.write(",".join(map(str, committed)).encode())
+        marker.close()
         return version
 
     # ------------------------------------------------------------ merging
