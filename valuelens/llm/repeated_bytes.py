@@ -1,4 +1,9 @@
-"""Remove byte strings that repeat in the corpus."""
+"""Remove byte strings that repeat in the corpus, found by sorting suffixes.
+
+Stretches of text are dealt out by a k-mer that equal strings share. Those that differ are sorted by
+linear suffix grouping, both from this k-mer on and backwards from it: neighbours in these orders show
+how far two stretches agree, byte by byte.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from valuelens.llm import repeats
+from valuelens.llm import repeats, suffix_order
+from valuelens.llm import text as tx
 
 WINDOW, KMER = 400, 64
 
 
+def _sorted_windows(pieces: pa.Array, units: repeats.Units) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = tx.buffers(pieces)
+    values, first, _, _ = units.split(data, offsets)
+    return suffix_order.repeated_windows(pieces.to_pylist(), repeats.anchors(values, first, units), units.window)
+
+
 def remove(docs: DataFrame, window: int = WINDOW, kmer: int = KMER) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``, ``kept_sha256``.
 
@@ -33,5 +45,5 @@ def remove(docs: DataFrame, window: int = WINDOW, kmer: int = KMER) -> DataFrame
         return [pa.array(np.diff(first)), pa.array(np.diff(gone[first])), pa.array(np.diff(runs[first])), pa.array(kept, pa.binary()),
                 pa.array([hashlib.sha256(t).hexdigest() for t in kept])]
 
-    return repeats.without_repeats(docs, repeats.Units(repeats.single_bytes, window, kmer), describe,
+    return repeats.without_repeats(docs, repeats.Units(repeats.single_bytes, window, kmer, _sorted_windows), describe,
                                    "n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")

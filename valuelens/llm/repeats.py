@@ -31,11 +31,14 @@ class Units:
     """How texts fall into items, how long a window is and how long the k-mers that name it are.
 
     ``split`` gives each item's value, the rows' first items, and each item's first and last byte.
+    ``shared(pieces, units)`` gives row and place of the windows that occur twice in a column of
+    pieces; unless another way is given, windows are compared by their hashes.
     """
 
     split: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     window: int
     kmer: int
+    shared: Callable[[pa.Array, Units], tuple[np.ndarray, np.ndarray]] | None = None
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -95,6 +98,21 @@ def _hashed_windows(column: pa.Array, units: Units) -> tuple[np.ndarray, np.ndar
     return row, at - first[row], tx.stretch_hashes(tx.prefix_sums(values), at, at + units.window)
 
 
+def _equal_hashes(column: pa.Array, units: Units) -> tuple[np.ndarray, np.ndarray]:
+    row, at, hashes = _hashed_windows(column, units)
+    twice = tx.repeated(hashes)
+    return row[twice], at[twice]
+
+
+def anchors(values: np.ndarray, first: np.ndarray, units: Units) -> np.ndarray:
+    """Where the k-mer that names a stretch lies in it; each row must be one whole stretch."""
+    begins = np.arange(len(values) - units.kmer + 1)
+    nodes = tx.stretch_hashes(tx.prefix_sums(values), begins, begins + units.kmer) & ~_PLACE | begins.astype(np.uint64)
+    ends = first[:-1] + units.window - units.kmer + 1
+    least = np.minimum.reduceat(np.append(nodes, ~np.uint64(0)), np.stack((first[:-1], ends), axis=1).ravel())[::2]
+    return (least & _PLACE).astype(np.int64) - first[:-1]
+
+
 def _shared_windows(pieces: DataFrame, units: Units) -> DataFrame:
     """First and last repeated window of each stretch, among the differing ones of its node."""
     names = ["node", "content", "low", "high"]
@@ -102,9 +120,7 @@ def _shared_windows(pieces: DataFrame, units: Units) -> DataFrame:
     def compare(batches):
         def look(held: list[pa.Table]) -> pa.RecordBatch:
             table = pa.concat_tables(held).combine_chunks()
-            row, at, hashes = _hashed_windows(table["piece"].chunk(0), units)
-            twice = tx.repeated(hashes)
-            row, at = row[twice], at[twice]
+            row, at = (units.shared or _equal_hashes)(table["piece"].chunk(0), units)
             low, high = np.full(table.num_rows, np.iinfo(np.int32).max, np.int32), np.full(table.num_rows, -1, np.int32)
             np.minimum.at(low, row, at.astype(np.int32))
             np.maximum.at(high, row, at.astype(np.int32))
