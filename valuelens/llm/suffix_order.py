@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Bytes that count as one symbol when strings are sorted.
-BLOCK = 64
+BLOCK = 128
 
 
 def suffix_order(symbols: np.ndarray) -> list[int]:
@@ -24,17 +24,17 @@ def suffix_order(symbols: np.ndarray) -> list[int]:
     sizes = np.diff(begins, append=n)
     first = np.empty(n, np.int64)
     first[by_symbol] = np.repeat(begins, sizes)
-    group, size, listed = first.tolist(), [0] * n, by_symbol.tolist()
-    members: list[list[int] | None] = [None] * n
-    for begin, count in zip(begins.tolist(), sizes.tolist()):
-        size[begin], members[begin] = count, listed[begin:begin + count]
+    at_begin = np.zeros(n, np.int64)
+    at_begin[begins] = sizes
+    group, size, listed, listed_size = first.tolist(), at_begin.tolist(), by_symbol.tolist(), at_begin.tolist()
+    renewed: dict[int, list[int]] = {}
 
     smaller = [-1] * n
     for name in range(n - 1, -1, -1):
-        if not members[name]:
+        if not size[name]:
             continue
         extended: dict[int, int] = {}
-        for i in members[name]:
+        for i in renewed.pop(name, None) or listed[name:name + listed_size[name]]:
             if group[i] != name:
                 continue
             j = i - 1
@@ -43,6 +43,8 @@ def suffix_order(symbols: np.ndarray) -> list[int]:
             smaller[i] = j
             if j >= 0 and size[group[j]] > 1:
                 extended[j] = extended.get(j, 0) + 1
+        if not extended:
+            continue
         split: dict[tuple[int, int], list[int]] = {}
         for j, times in extended.items():
             split.setdefault((times, group[j]), []).append(j)
@@ -50,7 +52,7 @@ def suffix_order(symbols: np.ndarray) -> list[int]:
             moved = split[times, old]
             size[old] -= len(moved)
             new = old + size[old]
-            size[new], members[new] = len(moved), moved
+            size[new], renewed[new] = len(moved), moved
             for j in moved:
                 group[j] = new
 
