@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,21 @@ def test_token_files(spark, docs, nothing, tmp_path):
     assert token_files.read(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_pieces_of_words_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    direct, encoder, draw = Tokenizer.from_file(path), token_files.WordEncoder(path), random.Random(3)
+    parts = ["a", "B", "s", "'", "'s", "'RE", "J", "\u030c", "\u0301", "\u0338", ">", "<", "1", "0", "é", "ß", "İ", "Σ", " ", "\n", "\x00", "\x7f",
+             "\u00a0", "\u2028", ".", ",", "-", "_", "漢", "\u1100", "\u1161", "I", "\u0307", "Word", "|", "😀", "²", "\x85", "\x1c"]
+    for k in range(60):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(50)] + [None, ""]
+        texts += ["x<|EndOfText|>y A,b", "<|endoftext|> Zz"] if k % 5 == 0 else []
+        ids, sizes = encoder.encode(pa.array(texts))
+        found = [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert found == [[*direct.encode(x or "", add_special_tokens=False).ids, 2] for x in texts]
+
+
 def test_blocks_round_trip():
     draw = np.random.default_rng(0)
     for ids in (np.zeros(1), np.full(9, 7), draw.integers(0, 50000, 4096), np.append(np.zeros(99), 2**32 - 1), np.array([2**32 - 1, 0])):

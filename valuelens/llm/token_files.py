@@ -9,6 +9,8 @@ beside them stands an index with the place of each document's ids.
 from __future__ import annotations
 
 import os
+import re
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -22,8 +24,17 @@ BLOCK_IDS = 4096
 #: Share of a block's ids that must fit the packed width.
 PERCENTILE = 95
 END_ID = 2
-#: Words whose ids a task remembers.
+#: Pieces of words whose ids a Python worker remembers.
 REMEMBERED = 2_000_000
+#: Runs of letters that are encoded as one text.
+JOINED = 1000
+
+#: What may be parted: ASCII letters, apostrophes and other ASCII characters.
+LETTER, APOSTROPHE, MARK = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[0x21:0x80] = MARK
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = LETTER
+_KINDS[0x27] = APOSTROPHE
 
 
 def encode_block(ids: np.ndarray) -> bytes:
@@ -56,10 +67,10 @@ def decode_block(block: bytes) -> np.ndarray:
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers whose tokens never span white space.
+    """Token ids of texts, for byte-level BPE tokenizers with word ends that ignore letter case.
 
-    A text's ids are then those of its words in turn, so each distinct word is encoded once and
-    remembered.
+    Their tokens never span white space, nor a letter and another character that follows it. A text's
+    ids are then those of its pieces in turn, so each distinct piece is encoded once and remembered.
     """
 
     def __init__(self, path: str):
@@ -67,42 +78,94 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        suffix, vocabulary = self._tokenizer.model.end_of_word_suffix, self._tokenizer.get_vocab()
+        self._closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        added = [re.escape(x.content.encode()) for x in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(b"|".join(added) or rb"(?!)", re.IGNORECASE)
         self._forget()
 
     def _forget(self) -> None:
-        """Known words are ascending hashes, each with the place and number of its ids in one array."""
-        self._words, self._begins, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        """Known pieces are ascending hashes, each with the place and number of its ids in one array."""
+        self._pieces, self._begins, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._ids = np.array([END_ID], np.uint32)
 
+    def _cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Bytes in lower case, starts and ends of the pieces, and each text's first piece.
+
+        ASCII letters are parted from other ASCII characters, but not from an apostrophe before them,
+        which may begin a contraction. A capital before a non-ASCII character keeps its case, as the
+        two may compose. Where the text spells a special token, words stay whole and as they are.
+        """
+        starts, ends, first = tx.words(data, offsets)
+        if len(data) < 2 or self._added.search(data):
+            return data, starts, ends, first
+        after = np.append(data[1:], np.uint8(0))
+        data = np.where((after < 0x80) & (data >= 0x41) & (data <= 0x5A), data | np.uint8(0x20), data)
+        kind = _KINDS[data]
+        left, right = kind[:-1], kind[1:]
+        cuts = np.zeros(len(data) + 1, dtype=bool)
+        cuts[1:-1] = ((left == LETTER) & (right >= APOSTROPHE)) | ((left == MARK) & (right == LETTER))
+        cuts[offsets] = False
+        begin, end = cuts.copy(), cuts
+        begin[starts], end[ends] = True, True
+        starts = np.flatnonzero(begin)
+        return data, starts, np.flatnonzero(end), np.searchsorted(starts, offsets)
+
+    def _encode_new(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts, one after the other, and the number of each text's ids.
+
+        Runs of ASCII letters are encoded together, as each ends with its only word-closing token.
+        """
+        plain = np.array([x.isascii() and x.isalpha() for x in texts])
+        runs = [x for x, p in zip(texts, plain) if p]
+        joined = self._tokenizer.encode_batch_fast(
+            [" ".join(runs[k:k + JOINED]) for k in range(0, len(runs), JOINED)], add_special_tokens=False)
+        other = [x.ids for x in self._tokenizer.encode_batch_fast(
+            [x for x, p in zip(texts, plain) if not p], add_special_tokens=False)]
+        run_ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in joined)])
+        closing = np.flatnonzero(self._closes[run_ids])
+        if len(closing) != len(runs):
+            raise ValueError("the tokenizer does not close each run of letters with one token")
+        sizes = np.zeros(len(texts), np.int64)
+        sizes[plain], sizes[~plain] = np.diff(closing, prepend=-1), [len(x) for x in other]
+        ids, from_run = np.zeros(sizes.sum(), np.uint32), np.repeat(plain, sizes)
+        ids[from_run], ids[~from_run] = run_ids, np.fromiter(chain.from_iterable(other), np.uint32)
+        return ids, sizes
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the number of each text's ids."""
         data, offsets = tx.buffers(column)
-        starts, ends, first = tx.words(data, offsets)
-        hashes, at, word = np.unique(tx.stretch_hashes(tx.byte_sums(data), starts, ends), return_index=True, return_inverse=True)
-        if len(self._words) > REMEMBERED:
+        data, starts, ends, first = self._cut(data, offsets)
+        hashes, at, piece = np.unique(tx.stretch_hashes(tx.byte_sums(data), starts, ends), return_index=True, return_inverse=True)
+        if len(self._pieces) > REMEMBERED:
             self._forget()
-        place = np.searchsorted(self._words, hashes)
+        place = np.searchsorted(self._pieces, hashes)
         new = np.ones(len(hashes), dtype=bool)
-        old = place < len(self._words)
-        new[old] = self._words[place[old]] != hashes[old]
+        old = place < len(self._pieces)
+        new[old] = self._pieces[place[old]] != hashes[old]
         if new.any():
             raw = data.tobytes()
-            texts = [raw[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
-            found = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            sizes = np.array([len(x) for x in found])
+            ids, sizes = self._encode_new([raw[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
             self._begins = np.insert(self._begins, place[new], len(self._ids) + np.cumsum(sizes) - sizes)
             self._sizes = np.insert(self._sizes, place[new], sizes)
-            self._words = np.insert(self._words, place[new], hashes[new])
-            self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())))
-        place = np.searchsorted(self._words, hashes)
+            self._pieces = np.insert(self._pieces, place[new], hashes[new])
+            self._ids = np.concatenate((self._ids, ids))
+        place = np.searchsorted(self._pieces, hashes)
         begins, sizes = np.append(self._begins[place], 0), np.append(self._sizes[place], 1)
-        word = np.insert(word, first[1:], len(hashes))
-        lengths = sizes[word]
+        piece = np.insert(piece, first[1:], len(hashes))
+        lengths = sizes[piece]
         place = np.cumsum(lengths) - lengths
-        out = self._ids[np.repeat(begins[word] - place, lengths) + np.arange(lengths.sum())]
+        out = self._ids[np.repeat(begins[piece] - place, lengths) + np.arange(lengths.sum())]
         return out, np.add.reduceat(lengths, first[:-1] + np.arange(len(first) - 1))
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file; tasks of one Python worker share what it remembers."""
+    return WordEncoder(path)
+
+
 def write(docs: DataFrame, path: str, tokenizer: str) -> None:
     """Encode all texts and write blocks and index to a new path, in ascending ``doc_id`` order.
 
@@ -115,7 +178,7 @@ def write(docs: DataFrame, path: str, tokenizer: str) -> None:
         from pyspark import TaskContext
 
         part, block, first = TaskContext.get().partitionId(), 0, 0
-        encoder, held = WordEncoder(tokenizer), np.zeros(0, np.uint32)
+        encoder, held = word_encoder(tokenizer), np.zeros(0, np.uint32)
 
         def packed(ids: np.ndarray) -> pa.RecordBatch:
             blocks = [encode_block(ids[k:k + BLOCK_IDS]) for k in range(0, len(ids), BLOCK_IDS)]
