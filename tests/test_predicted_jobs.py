@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from pathlib import Path
 
@@ -12,7 +13,10 @@ import pytest
 from valuelens import jobs
 from valuelens.models import bgnbd, optimize
 from valuelens.models.bgnbd import BgNbdParams
+from valuelens.operators import cleaning
+from valuelens.plans import predict
 from valuelens.session import output_root
+from valuelens.sources import tables
 
 
 def hyp2f1(a, b, c, z):
@@ -90,6 +94,27 @@ def test_historical_and_predicted_value_side_by_side(spark, sf001, predicted):
     assert np.allclose(both.loc[predicted.index].clv, predicted.clv, rtol=1e-9)
 
 
+def test_prediction_as_of_a_date_with_repeat_purchases(spark, sf001):
+    as_of = dt.datetime(2023, 7, 1)
+    lines = tables.invoice_lines(spark, sf001)
+    run = predict.predicted_cltv(lines, as_of=as_of, frequency="repeat", monetary="total", value_penalizer=0.01, cap_low=True)
+    found = run.scored.toPandas().set_index("customer_id")
+    earlier = lines.filter(lines.invoice_date < as_of)
+    capped, limits = cleaning.clean_lines_for_prediction(earlier)
+    rows = capped.select("customer_id", "invoice", "invoice_date", "quantity", "price").toPandas()
+    rows["total"] = rows.quantity.clip(lower=limits["quantity"]["low_limit"]) * rows.price.clip(lower=limits["price"]["low_limit"])
+    direct = rows.groupby("customer_id").agg(first=("invoice_date", "min"), invoices=("invoice", "nunique"), total=("total", "sum"))
+    assert set(found.index) == set(direct.index) and (direct.invoices == 1).any()
+    direct = direct.loc[found.index]
+    assert (found.frequency == direct.invoices - 1).all() and np.allclose(found.monetary, direct.total)
+    assert np.allclose(found.age_weeks, (as_of - direct["first"]).dt.days / 7)
+    r, alpha, a, b = run.purchase_fit.params.as_dict().values()
+    for row in found[found.frequency == 0].head(20).itertuples():
+        series = hyp2f1(r, b, a + b - 1, 4 / (alpha + row.age_weeks + 4))
+        first = (a + b - 1) / (a - 1) * (1 - ((alpha + row.age_weeks) / (alpha + row.age_weeks + 4)) ** r * series)
+        assert math.isclose(row.expected_purc_1_month, first, rel_tol=1e-6)
+
+
 def test_unfinished_fits_and_long_series_are_errors(spark):
     stopped = optimize.bfgs(lambda x: (float(((x - 3) ** 4).sum()), 4 * (x - 3) ** 3), [0.0, 1.0], max_iter=2)
     with pytest.raises(RuntimeError, match="without reaching a minimum"):

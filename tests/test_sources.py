@@ -6,6 +6,8 @@ import datetime as dt
 import io
 import zipfile
 
+import pytest
+
 from valuelens.plans import ingest
 from valuelens.sources.sinks import write_csv
 from valuelens.sources.tables import CUSTOMER_CHANNELS
@@ -103,6 +105,19 @@ def test_csv_round_trip(spark, tmp_path_factory):
     assert back[1]["a"] is None and back[1]["x"] is None
 
 
+def test_csv_files_small_tables_and_previews(spark, tmp_path):
+    from valuelens.operators.topk import preview
+    from valuelens.sources import delimited, tables
+
+    (tmp_path / "a.csv").write_text('name,n\n"x, ""y""",2\nz,1\n')
+    found = delimited.read_csv(spark, str(tmp_path / "a.csv"))
+    assert sorted(map(tuple, found.collect())) == [('x, "y"', 2), ("z", 1)]
+    made = tables.from_columns(spark, {"name": ["b", "a", None], "n": [1, 2, 3]}, "name string, n long")
+    assert [r.n for r in preview(made, 2, [made.n.desc()]).collect()] == [3, 2] and preview(made, 0).count() == 0
+    with pytest.raises(ValueError, match="length"):
+        tables.from_columns(spark, {"a": [1], "b": []}, "a long, b long")
+
+
 def test_channel_schema_columns():
     assert ingest.CHANNEL_CSV_COLUMNS[2:] == [f.name for f in CUSTOMER_CHANNELS.fields]
 

@@ -42,10 +42,6 @@ def start_of_month(ts: str | Column) -> Column:
     return F.date_trunc("MONTH", _col(ts)).cast("timestamp_ntz")
 
 
-def plus_days(ts: Column, days: int) -> Column:
-    return ts + F.make_dt_interval(F.lit(days))
-
-
 def parse_date_text(text: str | Column, formats: tuple[str, ...] = DATE_TEXT_FORMATS) -> Column:
     """Parse text in one of the given strict forms to ``timestamp_ntz``; NULL when none fits.
 

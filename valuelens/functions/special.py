@@ -92,10 +92,6 @@ def digamma_scalar(z: float) -> float:
     return math.log(z) - 0.5 / z + acc * inv2 - shift
 
 
-def log_gamma_scalar(z: float) -> float:
-    return math.lgamma(z)
-
-
 def log_add_exp(u: Column, v: Column) -> Column:
     """ln(e^u + e^v) without overflow."""
     hi = F.greatest(u, v)

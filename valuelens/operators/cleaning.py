@@ -98,9 +98,20 @@ def cap_upper(c: str | Column, limit: float | None) -> Column:
     return F.when(c > F.lit(limit), F.lit(limit)).otherwise(c)
 
 
-def clean_lines_for_prediction(lines: DataFrame) -> tuple[DataFrame, dict[str, dict]]:
+def cap_lower(c: str | Column, limit: float | None) -> Column:
+    """Replace values below the limit by the limit; NULL stays NULL (unlike ``greatest``)."""
+    c = F.col(c) if isinstance(c, str) else c
+    c = c.cast("double")
+    if limit is None:
+        return c
+    return F.when(c < F.lit(limit), F.lit(limit)).otherwise(c)
+
+
+def clean_lines_for_prediction(lines: DataFrame, lower: bool = False) -> tuple[DataFrame, dict[str, dict]]:
     """Standard rules plus positive price, then cap quantity and price at their upper limits.
 
+    With ``lower``, values below the lower limits are raised to them as well.
+
     Returns the capped lines (quantity and price as doubles, ``line_total`` their product) and
     the limits used.
     """
@@ -109,4 +120,6 @@ def clean_lines_for_prediction(lines: DataFrame) -> tuple[DataFrame, dict[str, d
     limits = outlier_limits_many(kept, ["quantity", "price"])
     capped = (kept.withColumn("quantity", cap_upper("quantity", limits["quantity"]["up_limit"]))
               .withColumn("price", cap_upper("price", limits["price"]["up_limit"])))
+    if lower:
+        capped = capped.withColumns({c: cap_lower(c, limits[c]["low_limit"]) for c in ("quantity", "price")})
     return capped.withColumn("line_total", F.col("quantity") * F.col("price")), limits

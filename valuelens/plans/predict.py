@@ -56,10 +56,13 @@ class PredictionRun:
     limits: dict
 
 
-def prepared_summary(lines: DataFrame) -> tuple[DataFrame, dict]:
+def prepared_summary(lines: DataFrame, as_of: dt.datetime | None = None, frequency: str = "invoices",
+                     monetary: str = "average", cap_low: bool = False) -> tuple[DataFrame, dict]:
     """Lifetime summary of cleaned, capped lines (checkpointed: fits read it many times)."""
-    capped, limits = clean_lines_for_prediction(lines)
-    return materialize(lifetime_summary(capped)), limits
+    if as_of is not None:
+        lines = lines.filter(F.col("invoice_date") < ntz_literal(as_of))
+    capped, limits = clean_lines_for_prediction(lines, lower=cap_low)
+    return materialize(lifetime_summary(capped, as_of, frequency, monetary)), limits
 
 
 def _series_name(weeks: float) -> str:
@@ -111,20 +114,37 @@ def discounted_clv(purchase: BgNbdParams, spend: GammaGammaParams, months: int =
 
 
 def score_customers(summary: DataFrame, purchase: BgNbdParams, spend: GammaGammaParams,
-                    months: int = CLV_MONTHS) -> DataFrame:
-    """All forecast columns for each row of a lifetime summary."""
+                    months: int = CLV_MONTHS, value_purchase: BgNbdParams | None = None) -> DataFrame:
+    """All forecast columns for each row of a lifetime summary.
+
+    The discounted value uses ``value_purchase`` when it is given.
+    """
+    value_purchase = value_purchase or purchase
     forecasts = [purchases(w, purchase).alias(name) for name, w in FORECAST_WEEKS.items()]
-    summary = with_purchase_series(summary, [*FORECAST_WEEKS.values(), *clv_horizons(months)], purchase)
+    horizons, value_horizons = list(FORECAST_WEEKS.values()), clv_horizons(months)
+    if value_purchase == purchase:
+        summary = with_purchase_series(summary, horizons + value_horizons, purchase)
+    else:
+        summary = with_purchase_series(with_purchase_series(summary, horizons, purchase), value_horizons, value_purchase)
     return summary.select(
         "customer_id", "recency_weeks", "age_weeks", "frequency", "monetary", *forecasts,
         gamma_gamma.expected_average_profit("frequency", "monetary", spend).alias("expected_average_profit"),
-        discounted_clv(purchase, spend, months).alias("clv"))
+        discounted_clv(value_purchase, spend, months).alias("clv"))
 
 
 def predicted_cltv(lines: DataFrame, months: int = CLV_MONTHS,
                    purchase_penalizer: float = PURCHASE_PENALIZER,
-                   spend_penalizer: float = SPEND_PENALIZER) -> PredictionRun:
-    summary, limits = prepared_summary(lines)
+                   spend_penalizer: float = SPEND_PENALIZER, as_of: dt.datetime | None = None,
+                   frequency: str = "invoices", monetary: str = "average",
+                   value_penalizer: float | None = None, cap_low: bool = False) -> PredictionRun:
+    """Fit both models and score every customer.
+
+    ``as_of`` sets the analysis date, and only earlier lines count; without it the date follows the
+    latest purchase. ``frequency`` and ``monetary`` are those of
+    :func:`valuelens.models.lifetime.lifetime_summary`. ``value_penalizer`` fits the purchase model
+    once more for the discounted value; ``cap_low`` also raises outliers below the lower limits.
+    """
+    summary, limits = prepared_summary(lines, as_of, frequency, monetary, cap_low)
     if summary.isEmpty():
         empty = score_customers(summary, EMPTY_PURCHASE, EMPTY_SPEND, months)
         return PredictionRun(empty.withColumn("segment", F.lit(None).cast("string")), None, None, limits)
@@ -133,7 +153,8 @@ def predicted_cltv(lines: DataFrame, months: int = CLV_MONTHS,
         purchase_job = pool.submit(bgnbd.fit, summary, purchase_penalizer)
         spend_job = pool.submit(gamma_gamma.fit, summary, spend_penalizer)
         purchase_fit, spend_fit = purchase_job.result(), spend_job.result()
-    scored = score_customers(summary, purchase_fit.params, spend_fit.params, months)
+    value_params = None if value_penalizer is None else bgnbd.fit(summary, value_penalizer).params
+    scored = score_customers(summary, purchase_fit.params, spend_fit.params, months, value_params)
     segmented = value_segments(scored, "clv").select(*PREDICTED_COLUMNS)
     return PredictionRun(segmented, purchase_fit, spend_fit, limits)
 
