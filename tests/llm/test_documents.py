@@ -181,13 +181,20 @@ def test_scores(spark, docs, nothing):
     assert untrained[0] == 0 and math.isclose(untrained[1], 8, rel_tol=1e-6) and math.isclose(untrained[2], 8, rel_tol=1e-6)
 
 
-def test_tree_gives_a_distribution():
-    draw = np.random.default_rng(3)
-    data = draw.choice(np.frombuffer(b"abcab \n", np.uint8), 5000)
-    grams = context_tree.contexts(data, np.array([0, 5000])) << np.uint64(8) | data
-    depth, key, n = [], [], []
-    for d in range(context_tree.DEPTH + 1):
-        found, times = np.unique(grams & np.uint64((1 << 8 * (d + 1)) - 1), return_counts=True)
-        depth, key, n = depth + [np.full(len(found), d)], key + [found], n + [times]
-    tree = context_tree.weigh(np.concatenate(depth), np.concatenate(key), np.concatenate(n))
-    assert np.allclose((10.0 ** tree.log_chance.astype(float)).sum(axis=1), 1, atol=1e-5)
+def test_chances_are_a_distribution(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "TOGETHER", 100)
+    data = np.random.default_rng(3).choice(np.frombuffer(b"abcab \n", np.uint8), 5000)
+    keys, n = np.unique(context_tree.grams(data, np.array([0, 5000])), return_counts=True)
+    context = np.append(np.unique(keys >> 8)[::40], int.from_bytes(b"abzzzz", "big"))
+    asked = (context[:, None] << 8 | np.arange(256)).ravel()
+    rows = [(0, int(k), int(c)) for k, c in zip(keys, n)] + [(1, int(k), 0) for k in asked]
+    found = context_tree.chances(spark.createDataFrame(rows, "block long, key long, n long")).where("block = 1").toPandas()
+    total = (10.0 ** found.log_chance).groupby(found.key // 256).sum()
+    assert len(total) == len(context) and np.allclose(total, 1, atol=1e-9)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rows = [(k, "the of and " * 10000) for k in range(10)] + [(k, "vexing quartz blimp") for k in range(10, 13)]
+    rows += [(20, "vexing quartz blimp"), (21, "gnixev ztrauq pmilb")]
+    found = {r.doc_id: r.bits_per_byte for r in context_tree.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 20).collect()}
+    assert found[20] < 3 < 8 < found[21]

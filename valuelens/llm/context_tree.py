@@ -2,38 +2,42 @@
 
 Each byte is eight binary decisions. A decision has a tree of contexts, the bytes before it from none
 to ``DEPTH``; every node holds a Krichevsky-Trofimov estimate, and the weights of the depths follow
-from how well each predicted the training data. Counts of all training texts are gathered by Spark.
-A context joins the tree when it covers at least one part in ``RESOLUTION`` of the training bytes, so
-a depth has at most ``RESOLUTION`` contexts however large the corpus is, and the finished tree can be
-sent to every task. What rarer contexts saw counts for the contexts above them.
+from how well each predicted the training data. Every context of the training texts is in the tree,
+however rare, so the tree grows with the corpus and no task holds it as a whole: contexts that share
+their nearest ``STEM`` bytes form a branch, and whole branches are weighed side by side. Only the
+shorter contexts, whose number the alphabet bounds, are weighed in one place. Texts are scored in
+blocks, each of which receives the chances of its own distinct bytes in context.
 
 For comparison the scores carry those of a smoothed word-frequency model over the same tokens.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.llm import graph
 from valuelens.llm import text as tx
 from valuelens.models.numeric import log_gamma
 
-DEPTH = 5
-RESOLUTION = 1 << 16
+DEPTH = 6
+#: Contexts with the same bytes nearest to the decision, so many, are weighed in one task.
+STEM = 3
+#: Bytes of text that are scored together, and distinct bytes in context that are weighed together.
+BLOCK, TOGETHER = 64 << 20, 1 << 18
 #: A word that makes up one part in this of the training tokens is looked up in each task, at most so many.
 FREQUENT = 1 << 21
-#: Distinct counts that a task gathers before it passes them on.
+#: Distinct counts that a task gathers before it merges them.
 HELD = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _GAP, _END = 0x20, 0x0A
-GRAM, WORD = 0, 1
+TEXT, GRAM, WORD = 0, 1, 2
 
 
 def token_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,71 +59,75 @@ def token_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return out, at, hashes, first
 
 
-def contexts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ``DEPTH`` bytes before each byte, the nearest lowest; before a text stand line feeds."""
+def grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte (lowest) below the ``DEPTH`` bytes before it, the nearest highest.
+
+    Before a text stand line feeds.
+    """
     age = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    found = np.zeros(len(data), np.uint64)
+    padded = np.concatenate((np.full(DEPTH, _END, np.uint8), data))
+    found = data.astype(np.int64)
+    early = np.flatnonzero(age < DEPTH)
     for k in range(1, DEPTH + 1):
-        before = np.full(len(data), _END, np.uint64)
-        before[k:] = data[:-k] if len(data) > k else 0
-        before[age < k] = _END
-        found |= before << np.uint64(8 * (k - 1))
+        before = padded[DEPTH - k:len(padded) - k].astype(np.int64)
+        before[early[age[early] < k]] = _END
+        found |= before << 8 * (DEPTH + 1 - k)
     return found
 
 
-def count(docs: DataFrame) -> DataFrame:
-    """``kind``, ``key``, ``n``: how often each byte with its context, and each word, occurs."""
-    def gather(batches):
-        held = {GRAM: [], WORD: []}
-
-        def merge(kind: int) -> tuple[np.ndarray, np.ndarray]:
-            keys, n = (np.concatenate(x) for x in zip(*held[kind]))
-            order = np.argsort(keys)
-            keys = keys[order]
-            first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-            return keys[first], np.add.reduceat(n[order], first)
-
-        def passed_on(kind: int, least: int):
-            if sum(len(k) for k, _ in held[kind]) > 2 * least:
-                keys, n = merge(kind)
-                held[kind] = [(keys, n)]
-                if len(keys) > least:
-                    held[kind] = []
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and the sums of their counts."""
+    keys, n = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(n[order], first)
 
-        for part in tx.slices(batches):
-            data, offsets, hashes, _ = token_bytes(part.column("text"))
-            grams = contexts(data, offsets) << np.uint64(8) | data
-            for kind, keys in ((GRAM, grams), (WORD, hashes)):
-                if len(keys):
-                    held[kind].append(np.unique(keys, return_counts=True))
-                    yield from passed_on(kind, HELD)
-        for kind in held:
-            if held[kind]:
-                yield from passed_on(kind, 0)
 
-    return docs.select("text").mapInArrow(gather, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+def count(docs: DataFrame) -> DataFrame:
+    """The texts in blocks, and what each block holds: distinct bytes in context, and words.
 
+    Rows of kind ``TEXT`` are the documents; those of the other kinds say how often the training texts
+    of the block hold ``key``. Bytes in context that only held-out texts have are there with ``n`` = 0.
+    """
+    def gather(batches):
+        from pyspark import TaskContext
 
-@dataclass
-class Tree:
-    """Contexts of each depth, ascending, and log10 probabilities of all bytes after each of them."""
+        block, size, held, merged = TaskContext.get().partitionId() << 12, 0, {GRAM: [], WORD: []}, {GRAM: 0, WORD: 0}
 
-    keys: list[np.ndarray]
-    first: list[int]
-    log_chance: np.ndarray
+        def contents():
+            for kind, parts in held.items():
+                if parts:
+                    keys, n = _merged(parts)
+                    none = len(keys)
+                    yield from pa.table(
+                        [pa.array(np.full(none, kind, np.int32)), pa.array(np.full(none, block)), pa.nulls(none, pa.int64()), pa.nulls(none, pa.bool_()),
+                         pa.nulls(none, pa.string()), pa.array(keys.view(np.int64)), pa.array(n)], names).to_batches(1 << 17)
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each text."""
-        seen, place = np.unique(contexts(data, offsets), return_inverse=True)
-        row = np.zeros(len(seen), np.int64)
-        for depth in range(1, len(self.keys)):
-            key = seen & np.uint64((1 << 8 * depth) - 1)
-            at = np.minimum(np.searchsorted(self.keys[depth], key), len(self.keys[depth]) - 1)
-            found = self.keys[depth][at] == key
-            row[found] = self.first[depth] + at[found]
-        return np.add.reduceat(self.log_chance[row[place], data].astype(float), offsets[:-1])
+        names = ["kind", "block", "doc_id", "held_out", "text", "key", "n"]
+        for part in tx.slices(batches):
+            none = part.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(none, TEXT, np.int32)), pa.array(np.full(none, block)), part.column("doc_id"), part.column("held_out"),
+                 part.column("text"), pa.nulls(none, pa.int64()), pa.nulls(none, pa.int64())], names)
+            data, offsets, hashes, first = token_bytes(part.column("text"))
+            learnt = ~part.column("held_out").to_numpy(zero_copy_only=False)
+            keys, known = grams(data, offsets), np.repeat(learnt, np.diff(offsets))
+            for kind, some, weight in ((GRAM, keys[known], 1), (GRAM, keys[~known], 0), (WORD, hashes[np.repeat(learnt, np.diff(first))], 1)):
+                if len(some):
+                    found, n = np.unique(some, return_counts=True)
+                    held[kind].append((found, n * weight))
+                    if sum(len(k) for k, _ in held[kind]) > 2 * max(merged[kind], HELD):
+                        held[kind] = [_merged(held[kind])]
+                        merged[kind] = len(held[kind][0][0])
+            size += len(data)
+            if size >= BLOCK:
+                yield from contents()
+                block, size, held, merged = block + 1, 0, {GRAM: [], WORD: []}, {GRAM: 0, WORD: 0}
+        yield from contents()
+
+    return docs.select("doc_id", "held_out", "text").mapInArrow(
+        gather, "kind int, block long, doc_id long, held_out boolean, text string, key long, n long")
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -130,72 +138,103 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sums(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
-    """Sums of the rows of each group."""
-    order = np.argsort(group, kind="stable")
-    met, first = np.unique(group[order], return_index=True)
-    out = np.zeros((groups, values.shape[1]))
-    out[met] = np.add.reduceat(values[order], first)
-    return out
+def decisions(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The binary decisions that make up bytes in context.
+
+    Returns the distinct decisions (a context, and lowest the bits already decided below a leading
+    one), how often each fell on 0 and on 1, and for every key its eight decisions and their bits.
+    """
+    byte, step = keys[:, None] & 255, np.arange(8)
+    bit = (byte >> 7 - step) & 1
+    found, row = np.unique((keys[:, None] & ~255) | (256 | byte) >> 8 - step, return_inverse=True)
+    row, times = row.reshape(bit.shape), np.repeat(n, 8)
+    ones = np.bincount(row.ravel(), times * bit.ravel(), len(found))
+    return found, np.bincount(row.ravel(), times, len(found)) - ones, ones, row, bit
+
 
+def climb(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, inner: np.ndarray | None, depths: int) -> tuple[list, tuple]:
+    """Weigh ``depths`` depths of contexts from the longest on.
 
-def weigh(depth: np.ndarray, key: np.ndarray, n: np.ndarray) -> Tree:
-    """The tree from the counts ``n`` of bytes (lowest in ``key``) after the kept contexts."""
-    keys, bits = [], []
-    for d in range(DEPTH + 1):
-        own = depth == d
-        found, row = np.unique(key[own] >> np.uint64(8), return_inverse=True)
-        if not len(found):
-            break
-        counts = np.zeros((len(found), 512))
-        counts[row, 256 + (key[own] & np.uint64(255)).astype(int)] = n[own]
-        for node in range(255, 0, -1):
-            counts[:, node] = counts[:, 2 * node] + counts[:, 2 * node + 1]
-        keys.append(found)
-        bits.append((counts[:, 2::2], counts[:, 3::2]))
-    if not keys:
-        return Tree([np.zeros(1, np.uint64)], [0], np.full((1, 256), -np.log10(256), np.float32))
-    parents = [None, *(np.searchsorted(keys[d - 1], keys[d] & np.uint64((1 << 8 * (d - 1)) - 1)) for d in range(1, len(keys)))]
-
-    weights, below = [], None
-    for d in range(len(keys) - 1, -1, -1):
-        zeros, ones = bits[d]
+    ``inner`` is the log probability that the longer contexts give to each node's bits (none: there are
+    no longer ones). Returns for each depth what :func:`descend` needs, and the same four arrays for
+    the next shorter contexts.
+    """
+    levels = []
+    for _ in range(depths):
         own = _log_kt(zeros, ones)
-        if below is None:
-            total, weight = own, np.ones_like(own)
-        else:
-            inner = _sums(below, parents[d + 1], len(own))
-            rest = (x - _sums(y, parents[d + 1], len(own)) for x, y in zip(bits[d], bits[d + 1]))
-            total = np.logaddexp(own, inner + _log_kt(*rest)) - np.log(2)
-            weight = np.exp(own - np.log(2) - total)
-        weights.insert(0, weight)
-        below = total
-
-    rows, mixed, open_, chance = [], None, None, None
-    for d, (zeros, ones) in enumerate(bits):
+        total = own if inner is None else np.logaddexp(own, inner) - np.log(2)
+        weight = np.ones_like(own) if inner is None else np.exp(own - np.log(2) - total)
+        nodes, up = np.unique((nodes >> 16 << 8) | (nodes & 255), return_inverse=True)
+        levels.append((zeros, ones, weight, up))
+        zeros, ones, inner = (np.bincount(up, x, len(nodes)) for x in (zeros, ones, total))
+    return levels, (nodes, zeros, ones, inner)
+
+
+def descend(levels: list, mixed: np.ndarray, left: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Carry the estimates of the shorter contexts down to the longest.
+
+    ``mixed`` is the weighted estimate so far, ``left`` the weight still to give, and ``chance`` the
+    probability of a 1 after the longest context seen in training.
+    """
+    for zeros, ones, weight, up in reversed(levels):
         estimate = (ones + 0.5) / (zeros + ones + 1.0)
-        before = (np.zeros_like(estimate), np.ones_like(estimate), np.full_like(estimate, 0.5)) if d == 0 else (x[parents[d]] for x in (mixed, open_, chance))
-        mixed, open_, above = before
-        chance = np.where(zeros + ones > 0, mixed + open_ * estimate, above)
-        mixed, open_ = mixed + open_ * weights[d] * estimate, open_ * (1 - weights[d])
-        logs = np.zeros((len(estimate), 512))
-        for node in range(1, 256):
-            logs[:, 2 * node] = logs[:, node] + np.log10(1 - chance[:, node - 1])
-            logs[:, 2 * node + 1] = logs[:, node] + np.log10(chance[:, node - 1])
-        rows.append(logs[:, 256:].astype(np.float32))
-    first = np.concatenate(([0], np.cumsum([len(k) for k in keys])))[:-1].tolist()
-    return Tree(keys, first, np.concatenate(rows))
-
-
-def _kept_contexts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    grams = counts.where(F.col("kind") == GRAM)
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    masks = F.array(*(F.struct(F.lit(d).alias("depth"), F.lit((1 << 8 * (d + 1)) - 1).cast("long").alias("mask")) for d in range(DEPTH + 1)))
-    levels = (grams.select("key", "n", F.explode(masks).alias("level"))
-              .groupBy(F.col("level.depth").alias("depth"), F.col("key").bitwiseAND(F.col("level.mask")).alias("key")).agg(F.sum("n").alias("n")))
-    whole = F.sum("n").over(Window.partitionBy("depth", F.shiftright("key", 8)))
-    kept = levels.withColumn("whole", whole).where(F.col("whole") * RESOLUTION >= total).select("depth", "key", "n").toArrow()
-    return kept["depth"].to_numpy(), kept["key"].to_numpy().view(np.uint64), kept["n"].to_numpy()
+        mixed, left, chance = mixed[up], left[up], chance[up]
+        chance = np.where(zeros + ones > 0, mixed + left * estimate, chance)
+        mixed, left = mixed + left * weight * estimate, left * (1 - weight)
+    return mixed, left, chance
+
+
+def _branches(batches) -> Iterator[pa.Table]:
+    """Whole branches, about ``TOGETHER`` rows at a time, from record batches sorted by ``key``."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= TOGETHER:
+            table = pa.Table.from_batches(held)
+            stem = table["key"].to_numpy() >> 8 * (DEPTH + 1 - STEM)
+            cut = int(np.searchsorted(stem, stem[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held, rows = table.slice(cut).to_batches(), 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _by_branch(rows: DataFrame) -> DataFrame:
+    return rows.repartition(F.shiftright("key", 8 * (DEPTH + 1 - STEM))).sortWithinPartitions("key")
+
+
+def chances(contents: DataFrame) -> DataFrame:
+    """log10 probability of each byte in context: ``block``, ``key``, ``log_chance``.
+
+    ``contents`` has ``block``, ``key`` and ``n``, the number of times that training texts hold the key.
+    """
+    def weigh(batches):
+        for table in _branches(batches):
+            nodes, zeros, ones, *_ = decisions(table["key"].to_numpy(), table["n"].to_numpy())
+            _, upper = climb(nodes, zeros, ones, None, DEPTH + 1 - STEM)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in upper], ["node", "zeros", "ones", "inner"])
+
+    totals = graph.save(contents.groupBy("key").agg(F.sum("n").alias("n")))
+    upper = (_by_branch(totals).mapInArrow(weigh, "node long, zeros double, ones double, inner double")
+             .groupBy("node").agg(*(F.sum(x).alias(x) for x in ("zeros", "ones", "inner"))).orderBy("node").toArrow())
+    nodes, zeros, ones, inner = (upper[x].to_numpy() for x in ("node", "zeros", "ones", "inner"))
+    levels, (roots, *_) = climb(nodes, zeros, ones, inner, STEM)
+    start = descend(levels, np.zeros(len(roots)), np.ones(len(roots)), np.full(len(roots), 0.5))
+    shared = contents.sparkSession.sparkContext.broadcast((nodes, *start))
+
+    def evaluate(batches):
+        known, *start = shared.value
+        for table in _branches(batches):
+            nodes, zeros, ones, row, bit = decisions(table["key"].to_numpy(), table["n"].to_numpy())
+            levels, (top, *_) = climb(nodes, zeros, ones, None, DEPTH + 1 - STEM)
+            at = np.searchsorted(known, top)
+            chance = descend(levels, *(x[at] for x in start))[2][row]
+            logs = np.log10(np.where(bit == 1, chance, 1 - chance)).sum(axis=1)
+            yield from pa.table([table["key"], pa.array(logs)], ["key", "log_chance"]).to_batches(1 << 17)
+
+    return contents.select("block", "key").join(_by_branch(totals).mapInArrow(evaluate, "key long, log_chance double"), "key")
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -208,8 +247,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     texts every byte is equally likely. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = graph.save(count(docs.where("not held_out")))
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
+    counted = graph.save(count(docs))
+    words = graph.save(counted.where(F.col("kind") == WORD).groupBy("key").agg(F.sum("n").alias("n")))
     ends = docs.where("not held_out").count()
     distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
@@ -217,31 +256,36 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     frequent = words.where(common).toArrow()
     order = np.argsort(frequent["key"].to_numpy().view(np.uint64))
     known = frequent["key"].to_numpy().view(np.uint64)[order], frequent["n"].to_numpy()[order]
-    shared = docs.sparkSession.sparkContext.broadcast((weigh(*_kept_contexts(counts)), *known))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def evaluate(batches):
-        from pyspark import TaskContext
-
-        tree, keys, n = shared.value
-        row = TaskContext.get().partitionId() << 40
-        for part in tx.slices(batches):
-            data, offsets, hashes, first = token_bytes(part.column("text"))
-            at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
-            found = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            gain, seen = np.zeros(len(hashes) + 1), np.zeros(len(hashes) + 1, np.int64)
-            if len(keys):
-                np.cumsum(np.where(found, np.log10(n[at] + 1.0), 0.0), out=gain[1:])
-            np.cumsum(found, out=seen[1:])
-            rare = pa.ListArray.from_arrays(pa.array((first - seen[first]).astype(np.int32)), pa.array(hashes[~found].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + part.num_rows)), part.column("doc_id"), part.column("held_out"), pa.array(np.diff(first) + 1),
-                 pa.array(np.diff(seen[first]) + (ends > 0)), pa.array(np.diff(gain[first]) + np.log10(ends + 1.0)),
-                 pa.array(tree.score(data, offsets)), pa.array(np.diff(offsets)), rare],
-                ["row", "doc_id", "held_out", "n_tokens", "n_known", "gain", "score", "n_bytes", "rare"])
-            row += part.num_rows
-
-    scored = graph.save(docs.mapInArrow(evaluate, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, gain double, "
-                                                  "score double, n_bytes long, rare array<long>"))
+        keys, n = shared.value
+        for run in graph.runs(batches, "block"):
+            row = run["block"][0].as_py() << 28
+            n_texts = int((run["kind"].to_numpy() == TEXT).sum())
+            seen, chance = (run[x].slice(n_texts).to_numpy() for x in ("key", "log_chance"))
+            for part in tx.slices(run.slice(0, n_texts).to_batches()):
+                data, offsets, hashes, first = token_bytes(part.column("text"))
+                met, place = np.unique(grams(data, offsets), return_inverse=True)
+                scores = np.add.reduceat(chance[np.searchsorted(seen, met)][place], offsets[:-1])
+                at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
+                found = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
+                gain, known = np.zeros(len(hashes) + 1), np.zeros(len(hashes) + 1, np.int64)
+                if len(keys):
+                    np.cumsum(np.where(found, np.log10(n[at] + 1.0), 0.0), out=gain[1:])
+                np.cumsum(found, out=known[1:])
+                rare = pa.ListArray.from_arrays(pa.array((first - known[first]).astype(np.int32)), pa.array(hashes[~found].view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(row, row + part.num_rows)), part.column("doc_id"), part.column("held_out"), pa.array(np.diff(first) + 1),
+                     pa.array(np.diff(known[first]) + (ends > 0)), pa.array(np.diff(gain[first]) + np.log10(ends + 1.0)),
+                     pa.array(scores), pa.array(np.diff(offsets)), rare],
+                    ["row", "doc_id", "held_out", "n_tokens", "n_known", "gain", "score", "n_bytes", "rare"])
+                row += part.num_rows
+
+    texts = counted.where(F.col("kind") == TEXT).select("block", "kind", "doc_id", "held_out", "text")
+    wanted = chances(counted.where(F.col("kind") == GRAM).select("block", "key", "n")).withColumn("kind", F.lit(GRAM))
+    scored = graph.save(texts.unionByName(wanted, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "kind", "key").mapInArrow(
+        evaluate, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, gain double, score double, n_bytes long, rare array<long>"))
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words.where(~common), "key")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_gain")))
     more = lambda name: F.coalesce(F.col(name), F.lit(0))
