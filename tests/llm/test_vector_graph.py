@@ -60,3 +60,22 @@ def test_graph_finds_nearest_vectors():
     found = vector_graph.SmallWorld(vectors).search(queries, 64)[:, :10]
     truth = np.argsort(-queries @ vectors.T, axis=1)[:, :10]
     assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(found, truth)]) >= 0.9
+
+
+@pytest.mark.parametrize("pairs", [1500, 12])
+def test_small_groups_are_found_beside_a_large_one(monkeypatch, pairs):
+    draw = np.random.default_rng(2)
+    large = draw.normal(size=32) + draw.normal(size=(1000, 32)) * 0.01
+    single = draw.normal(size=(pairs, 32))
+    vectors = np.concatenate((large, single, single + draw.normal(size=single.shape) * 0.01))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    search = vector_graph.SmallWorld.search
+
+    def misses_small_groups(self, queries, width):
+        found = search(self, queries, width)
+        return np.where((found < 1000) | (width > vector_graph.BEAM), found, -1)
+
+    monkeypatch.setattr(vector_graph.SmallWorld, "search", misses_small_groups)
+    n = len(vectors)
+    root = vector_graph.linked(vectors, vectors, np.arange(n), 0.98)[n:]
+    assert (root[1000:1000 + pairs] == root[1000 + pairs:]).mean() >= 0.99

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by hierarchical navigable small-world graphs (Malkov and Yashunin, 2016).
 
 Vectors of a label are cut into shards; each shard gets a graph, and every vector of the label is
-searched in every shard. A part of the searches is audited against a full comparison; the beam widens
-until the audit finds all but a small share of the links. Vectors joined by links found this way form
+searched in every shard. A part of the searches is audited against a full comparison, in which every
+group of linked vectors counts the same; the beam widens until all but a small share is found, and a
+shard with too few audited groups is compared in full. Vectors joined by links found this way form
 groups, and inside each group all pairs are compared in double precision, which gives exact counts.
 """
 
@@ -21,8 +22,8 @@ THRESHOLD = 0.98
 SHARD, EXACT_BLOCK = 8192, 2048
 #: Links of a new vector; a vector keeps twice as many at most.
 DEGREE = 12
-#: First beam width, share of searches audited, and share of their links to be found.
-BEAM, AUDITED, RECALL = 16, 1 / 50, 0.99
+#: First beam width, share of searches audited, share of their links to be found, and groups an audit needs.
+BEAM, AUDITED, RECALL, LEAST_GROUPS = 16, 1 / 50, 0.99, 20
 #: Searches that advance together.
 TOGETHER = 512
 
@@ -118,22 +119,28 @@ def linked(index: np.ndarray, queries: np.ndarray, own: np.ndarray, threshold: f
     """Roots that join every vector with those it is linked to; queries follow the index.
 
     ``own`` is each query's place in the index, or -1. The beam widens until the audited queries find
-    enough of their links; a beam as wide as the index compares everything.
+    enough of their links, on average over their groups; a beam as wide as the index compares everything.
     """
-    world, n = SmallWorld(index), len(index)
+    n = len(index)
     audit = np.arange(0, len(queries), int(1 / AUDITED))
     truth = queries[audit] @ index.T >= threshold
     truth[np.flatnonzero(own[audit] >= 0), own[audit][own[audit] >= 0]] = False
-    width = BEAM
+    some = np.flatnonzero(truth.any(axis=1))
+    groups, group = np.unique(graph.local_roots(n + len(some), ((n + i, np.flatnonzero(truth[k])) for i, k in enumerate(some)))[n:], return_inverse=True)
+    width = BEAM if len(groups) >= LEAST_GROUPS else n
+    world = SmallWorld(index) if width < n else None
     while True:
         if width >= n:
-            near = (np.flatnonzero(q @ index.T >= threshold) for q in queries)
+            near = (np.flatnonzero(row) for cut in range(0, len(queries), TOGETHER) for row in queries[cut:cut + TOGETHER] @ index.T >= threshold)
         else:
             found = world.search(queries, width)
             near = (f[(f >= 0) & (index[f] @ q >= threshold)] for f, q in zip(found, queries))
         root = graph.local_roots(n + len(queries), ((n + i, np.append(x, own[i]) if own[i] >= 0 else x) for i, x in enumerate(near)))
         met = root[n + audit][:, None] == root[None, :n]
-        if width >= n or (truth & met).sum() >= RECALL * truth.sum():
+        if width >= n:
+            return root
+        found = (truth & met)[some].sum(axis=1) / truth[some].sum(axis=1)
+        if (np.bincount(group, found) / np.bincount(group)).mean() >= RECALL:
             return root
         width *= 4
 
