@@ -77,6 +77,19 @@ def test_novel_strings_need_context_and_new_content():
     assert secret_scan.find("the credential is 0123456789012345 abcd", novelty) == []
 
 
+def test_every_string_near_an_announcing_word_is_measured():
+    novelty = secret_scan.Novelty()
+    keys = ["q8Zr2LwX9vTnB4kYs7Hd", "Jm5Wc1RbU6xPf3GtEo0K", "hV9dNz4QyA7sLk2MiXw8", "T3gBp6CjF1rZu5DeOq0Y"]  # made up for the test
+
+    def found(text):
+        return [text[s:e] for kind, s, e, _ in secret_scan.find(text, novelty) if kind == "novel"]
+
+    assert found("API keys: " + " ".join(keys)) == keys
+    assert found(f"private key for deployment-environment: {keys[0]}") == keys[:1]
+    assert found(f"token: {'0a1b2c3d' * 4} {keys[1]}") == keys[1:2]
+    assert found(f"the key\n{keys[0]}") == found("key " + "so " * 20 + keys[0]) == []
+
+
 def test_mix_meets_targets(spark, nothing):
     draw = random.Random(1)
     rows = [(i, "w " * draw.choice([0, 3, 20, 70]), draw.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]

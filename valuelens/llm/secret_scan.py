@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,8 +28,10 @@ KINDS = {
 }
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Words that announce a secret, and a string within 48 characters after one on the same line.
-_CONTEXT = re.compile(r"(?:passw|passphrase|secret|token|credential|private|bearer|auth|pwd|key)[^\n]{0,48}?(?<![A-Za-z0-9+/_=.-])([A-Za-z0-9+/_=.-]{16,})", re.I | re.A)
+#: Words that announce a secret, strings that can be one, and the most characters between the two.
+_WORDS = re.compile(r"passw|passphrase|secret|token|credential|private|bearer|auth|pwd|key", re.I | re.A)
+_LONG = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+DISTANCE = 48
 _ANY = r"(?i:passw|passphrase|secret|token|credential|private|bearer|auth|pwd|key)|AKIA|[0-9a-f]{24}"
 
 #: Code and identifiers that a string is expected to repeat when it is no secret.
@@ -57,6 +61,27 @@ class Novelty:
         return len(self._compress(around + text[start:end].encode())) - len(self._compress(around))
 
 
+def _announced(text: str) -> Iterator[tuple[int, int]]:
+    """Long strings after a word that announces a secret, close to it and on its line.
+
+    Other long strings between the two do not count as distance, so all keys of a list are found.
+    """
+    words = [m.end() for m in _WORDS.finditer(text)]
+    word, between = -1, 0
+    for m in _LONG.finditer(text) if words else ():
+        start, end = m.span()
+        last = bisect_right(words, start) - 1
+        if last > word:
+            word, between = last, 0
+        if word >= 0 and start - words[word] - between <= DISTANCE and text.find("\n", words[word], start) < 0:
+            yield start, end
+        inside = bisect_right(words, end) - 1
+        if inside > word:
+            word, between = inside, end - words[inside]
+        else:
+            between += end - start
+
+
 def find(text: str, novelty: Novelty) -> list[Span]:
     """All spans of a text as (kind, start, end, start of the secret itself), by start and kind."""
     spans: list[Span] = []
@@ -65,9 +90,8 @@ def find(text: str, novelty: Novelty) -> list[Span]:
             if m.end(group) - m.start(group) >= least:
                 spans.append((kind, m.start(), m.end(), m.start(group)))
     taken = sorted((s, e) for _, s, e, _ in spans)
-    for m in _CONTEXT.finditer(text):
-        start, end = m.span(1)
-        if any(c.isdigit() for c in m[1]) and not any(s < end and start < e for s, e in taken) \
+    for start, end in _announced(text):
+        if any(c.isdigit() for c in text[start:end]) and not any(s < end and start < e for s, e in taken) \
                 and novelty.marginal(text, start, end) >= NOVELTY * (end - start):
             spans.append(("novel", start, end, start))
     order = [*KINDS, "novel"]
