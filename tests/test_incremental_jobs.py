@@ -59,6 +59,17 @@ def test_daily_merge_resumes_after_a_stop(spark, sf001, tmp_path, monkeypatch):
     assert len(list((Path(output_root(spark)) / "rfm_metrics_upsert").glob("source-*"))) >= 1
 
 
+def test_lines_that_arrive_later_on_a_merged_day_count(spark, tmp_path):
+    table, days = f"{tmp_path}/invoice_lines.parquet", [dt.datetime(2022, 5, d) for d in (1, 2, 3)]
+    lines(spark, [(1, "1", days[0]), (1, "2", days[1]), (2, "3", days[2])]).write.parquet(table)
+    jobs.rfm_metrics_upsert(spark, str(tmp_path)).collect()
+    for more in ([(2, "3", days[2]), (2, "4", days[2]), (3, "5", days[2])], [(1, "2", days[0]), (1, "6", days[0])]):
+        lines(spark, more).write.mode("append").parquet(table)
+        found = metrics(jobs.rfm_metrics_upsert(spark, str(tmp_path)))
+        assert found == metrics(jobs.rfm_metrics(spark, str(tmp_path)))
+    assert {c: m[0] for c, m in found.items()} == {1: 3, 2: 2, 3: 1}
+
+
 def test_streams_read_only_new_files(spark, tmp_path):
     day = dt.datetime(2022, 5, 1)
     table = f"{tmp_path}/invoice_lines.parquet"

@@ -14,7 +14,9 @@ transaction log:
 * the table itself is the per-customer aggregate of the committed increments;
 * a compaction writes that aggregate (and all pairs) as a snapshot whose marker lists the batches
   it holds; reads take the largest usable snapshot and the increments of all other batches, so a
-  batch that is committed late, with a lower number than others, is never lost.
+  batch that is committed late, with a lower number than others, is never lost;
+* a batch that has got more lines is reopened: a marker in ``_reopened`` voids its commit and every
+  snapshot that holds it, and the batch is merged anew from all its lines.
 
 Several pending batches (a backfill) are computed in one job, each only from the batches before
 it, and committed one by one in ascending order.
@@ -53,11 +55,27 @@ class CustomerState:
         if not self._fs.exists(folder):
             return {}
         found: dict[int, str] = {}
+        reopened = self.names("_reopened")
         for status in sorted(self._fs.listStatus(folder), key=lambda st: st.getPath().getName()):
-            version, attempt = status.getPath().getName().split("-", 1)
-            found.setdefault(int(version), attempt)
+            if status.getPath().getName() not in reopened:
+                version, attempt = status.getPath().getName().split("-", 1)
+                found.setdefault(int(version), attempt)
         return found
 
+    def names(self, folder: str) -> set[str]:
+        """The names of the markers in a folder of the state."""
+        path = self._path(f"{self.root}/{folder}")
+        return {st.getPath().getName() for st in self._fs.listStatus(path)} if self._fs.exists(path) else set()
+
+    def mark(self, folder: str, name: str) -> None:
+        self._fs.create(self._path(f"{self.root}/{folder}/{name}"), True).close()
+
+    def reopen(self, version: int) -> None:
+        """Void a batch's commits, so that it can be merged anew."""
+        for name in self.names("_commits"):
+            if name.startswith(f"{version}-"):
+                self.mark("_reopened", name)
+
     def versions(self) -> list[int]:
         """Committed batches, ascending."""
         return sorted(self._markers())
@@ -71,11 +89,13 @@ class CustomerState:
         """The snapshot with the most batches, none of them after ``up_to``, and those batches."""
         folder = self._path(f"{self.root}/_snapshots")
         best: tuple[str | None, frozenset[int]] = (None, frozenset())
+        current = {f"{v}-{a}" for v, a in self._markers().items()}
         if self._fs.exists(folder):
             for row in self.spark.read.text(f"{self.root}/_snapshots/*", wholetext=True).select(
                     "value", F.input_file_name().alias("name")).collect():
-                held = frozenset(map(int, row["value"].split(",")))
-                if len(held) > len(best[1]) and (up_to is None or max(held) <= up_to):
+                names = row["value"].split(",")
+                held = frozenset(int(n.split("-", 1)[0]) for n in names)
+                if current.issuperset(names) and len(held) > len(best[1]) and (up_to is None or max(held) <= up_to):
                     best = row["name"].rsplit("/", 1)[1], held
         return best
 
@@ -106,9 +126,10 @@ class CustomerState:
         return (self._increments(CUSTOMER, up_to).groupBy("customer_id")
                 .agg(*_totals(), F.sum("invoices").cast("long").alias("invoices")))
 
-    def compact(self) -> int | None:
-        """Snapshot the table up to the latest committed batch; returns that batch."""
-        committed = self.versions()
+    def compact(self, up_to: int | None = None) -> int | None:
+        """Snapshot the table up to the latest committed batch (not after ``up_to``); returns that batch."""
+        markers = self._markers()
+        committed = sorted(v for v in markers if up_to is None or v <= up_to)
         if not committed:
             return None
         version = committed[-1]
@@ -124,7 +145,7 @@ class CustomerState:
         customers.unionByName(pairs).write.mode("errorifexists").partitionBy("kind").parquet(
             f"{self.root}/snapshots/attempt={attempt}")
         marker = self._fs.create(self._path(f"{self.root}/_snapshots/{attempt}"), False)
-        marker.write(",".join(map(str, committed)).encode())
+        marker.write(",".join(f"{v}-{markers[v]}" for v in committed).encode())
         marker.close()
         return version
 
