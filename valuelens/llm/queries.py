@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from valuelens.llm import (
     context_tree, jaccard_join, length_buckets, repeated_bytes, repeated_passages, rule_ledger, secret_scan, source_mix, token_files,
-    vector_graph)
+    vector_graph, web_archive)
 from valuelens.session import new_run_dir
 from valuelens.sources.tables import read_table
 
@@ -70,3 +70,14 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding."""
     return vector_graph.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, read these back and tell how each page is stored."""
+    path = new_run_dir(spark, "web_archives")
+    web_archive.write(read_table(spark, folder, "pages"), path)
+    stored = F.col("record_type") == "response"
+    return web_archive.read(spark, path).select(
+        web_archive.page_id("record_id").alias("page_id"), "payload_bytes",
+        F.when(stored, F.sha1("payload")).otherwise(F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
+        "record_type", web_archive.page_id("refers_to").alias("refers_to"))
