@@ -57,6 +57,8 @@ CASES = [
     ("frequency_calibration", jobs.frequency_calibration, "frequency_calibration", ["frequency_bin"]),
     ("monthly_rfm_segment_counts", jobs.monthly_rfm_segment_counts, "monthly_segment_counts", ["as_of", "segment"]),
     ("country_rfm_segments", jobs.country_rfm_segments, "country_rfm_segments", ["customer_id"]),
+    ("match_cancellations", jobs.match_cancellations, "cancelled_sales", None),
+    ("cohort_lifetime_value", jobs.cohort_lifetime_value, "cohort_months", ["cohort_month", "month_number"]),
     ("rfm_segment_migration", jobs.rfm_segment_migration, "segment_migration", ["segment_before", "segment_after"]),
 ]
 

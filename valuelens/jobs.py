@@ -21,7 +21,8 @@ from valuelens.operators.topk import top_k
 from valuelens.models import bgnbd, gamma_gamma
 from valuelens.models.bgnbd import BgNbdParams
 from valuelens.models.gamma_gamma import GammaGammaParams
-from valuelens.plans import approx_rfm, audiences, channels, cltv, contacts, history, ingest, predict, profiles, rfm
+from valuelens.plans import (
+    activity, approx_rfm, audiences, backtest, channels, cltv, cohorts, contacts, history, ingest, markets, predict, profiles, returns, rfm)
 from valuelens.session import materialize, new_run_dir, state_dir
 from valuelens.sources import tables
 from valuelens.sources.sinks import export_ids, write_csv, write_table
@@ -268,6 +269,16 @@ contact_two_words = _contacts_job(contacts.contact_two_words)
 contact_regex_report = _contacts_job(contacts.contact_regex_report)
 
 
+def match_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cancelled line with the sale it takes back."""
+    return returns.match_cancellations(tables.invoice_lines(spark, base_dir))
+
+
+def cohort_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retention, spend and value per customer of each first-purchase month by month of life."""
+    return cohorts.cohort_lifetime_value(tables.invoice_lines(spark, base_dir))
+
+
 # ---------------------------------------------------------------- purchase and spend models
 
 # Example parameter sets for the fixed-parameter scoring reports, which let a team compare
@@ -429,6 +440,27 @@ def holdout_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     return predict.holdout_calibration(tables.invoice_lines(spark, base_dir))
 
 
+def predicted_cltv_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts with each country's own models; persists their parameters and writes a CSV result."""
+    run = markets.predicted_cltv_by_country(tables.invoice_lines(spark, base_dir))
+    folder = new_run_dir(spark, "predicted_cltv_by_country")
+    write_table(run.purchase_params, f"{folder}/purchase_params")
+    write_table(run.spend_params, f"{folder}/spend_params")
+    return write_csv(run.scored, f"{folder}/result")
+
+
+def customer_activity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance to be active, forecasts and value of every customer; persists both parameter sets."""
+    run = activity.customer_activity_forecast(tables.invoice_lines(spark, base_dir))
+    _write_fits(spark, new_run_dir(spark, "customer_activity_forecast"), run)
+    return run.scored
+
+
+def forecast_settings_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of five prediction settings at four past dates."""
+    return backtest.forecast_settings_backtest(tables.invoice_lines(spark, base_dir))
+
+
 def historical_vs_predicted_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Historical value and segment with the predicted value and segment attached."""
     lines = tables.invoice_lines(spark, base_dir)

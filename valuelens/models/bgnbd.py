@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.functions.special import log_add_exp, log_gamma
-from valuelens.models import numeric
+from valuelens.models import many, numeric
 from valuelens.models.optimize import bfgs, require_converged
 from valuelens.session import materialize
 
@@ -33,6 +33,8 @@ MAX_SERIES_TERMS = 100_000
 
 @dataclass(frozen=True)
 class BgNbdParams:
+    """One value of each parameter; forecasts also take columns, for parameters that differ by row."""
+
     r: float
     alpha: float
     a: float
@@ -119,7 +121,32 @@ def fit(summary: DataFrame, penalizer: float = 0.001, frequency: str = "frequenc
                     result.converged, scale)
 
 
-def _hypergeometric_sum(big_a: float, big_b: float, big_c: Column, z: Column) -> Column:
+def fit_many(summary: DataFrame, model: str, penalizers: dict | float = 0.001, frequency: str = "frequency",
+             recency: str = "recency_weeks", age: str = "age_weeks") -> dict:
+    """:func:`fit` on the rows of each value of the column ``model``, all searches sharing their jobs."""
+    stats = {row[model]: row for row in summary.groupBy(model).agg(F.max(age).alias("age"), F.count(F.lit(1)).alias("n")).collect()}
+    scales = {key: TIME_SCALE_TARGET / row["age"] if row["age"] else 1.0 for key, row in stats.items()}
+    scale = many.per_model(summary, model, scales)
+    rows = scale.select("model", F.col(frequency).cast("double").alias("x"), (F.col(recency) * F.col("value")).alias("t_x"),
+                        (F.col(age) * F.col("value")).alias("T")).groupBy("model", "x", "t_x", "T").agg(F.count(F.lit(1)).alias("c"))
+    results = many.fit(rows, numeric.bgnbd_terms, {key: int(row["n"]) for key, row in stats.items()}, penalizers, 4, "purchase model")
+    fits = {}
+    for key, result in results.items():
+        r, alpha, a, b = (float(v) for v in np.exp(result.x))
+        fits[key] = BgNbdFit(BgNbdParams(r, alpha / scales[key], a, b), float(result.fun), int(stats[key]["n"]),
+                             result.iterations, result.evaluations, result.converged, scales[key])
+    return fits
+
+
+def probability_active(x, t_x, age, params: BgNbdParams) -> Column:
+    """Chance that a customer with ``x`` repeat purchases still buys; 1 before the first repeat purchase."""
+    r, alpha, a, b = (F.lit(v) for v in (params.r, params.alpha, params.a, params.b))
+    x, t_x, age = _c(x).cast("double"), _c(t_x).cast("double"), _c(age).cast("double")
+    odds = F.log(a) - F.log(b + x - F.lit(1.0)) + (r + x) * (F.log(alpha + age) - F.log(alpha + t_x))
+    return F.when(x <= F.lit(0.0), F.lit(1.0)).otherwise(F.lit(1.0) / (F.lit(1.0) + F.exp(odds)))
+
+
+def _hypergeometric_sum(big_a: float | Column, big_b: float | Column, big_c: Column, z: Column) -> Column:
     """Σ_j u_j with u_0 = 1 and u_(j+1) = u_j·(A+j)(B+j)·z / ((C+j)(j+1)), sized per row.
 
     Term ratios tend to z·(1 + (A+B−C−1)/j); when A+B−C−1 ≤ 0 the terms shrink at least like
@@ -145,6 +172,9 @@ def _hypergeometric_sum(big_a: float, big_b: float, big_c: Column, z: Column) ->
 def _nudged(params: BgNbdParams) -> BgNbdParams:
     """Move parameters off the removable singularities a = 1 and a + b = 1."""
     a, b = params.a, params.b
+    if isinstance(a, Column):
+        a = F.when(F.abs(a - F.lit(1.0)) < 1e-9, 1.0 + 1e-9).otherwise(a)
+        return BgNbdParams(params.r, params.alpha, a, F.when(F.abs(a + b - F.lit(1.0)) < 1e-9, b + F.lit(2e-9)).otherwise(b))
     if abs(a - 1.0) < 1e-9:
         a = 1.0 + 1e-9
     if abs(a + b - 1.0) < 1e-9:
@@ -176,7 +206,7 @@ def expected_from_series(series, t: float, x, t_x, age, params: BgNbdParams) ->
     z = F.lit(float(t)) / (F.lit(alpha) + age + F.lit(float(t)))
     c = F.lit(a + b - 1.0) + x
     bracket = F.lit(1.0) - F.exp(F.lit(a - 1.0) * F.log1p(-z)) * series
-    k = (F.lit(math.log(a)) - F.log(F.lit(b) + x - F.lit(1.0))
+    k = (F.log(F.lit(a)) - F.log(F.lit(b) + x - F.lit(1.0))
          + (F.lit(r) + x) * (F.log(F.lit(alpha) + age) - F.log(F.lit(alpha) + t_x)))
     inverse = (F.when(x <= F.lit(0.0), F.lit(1.0))
                .when(k > F.lit(0.0), F.exp(-k) / (F.lit(1.0) + F.exp(-k)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.functions.dates import days_to_weeks, elapsed_days, ntz_literal
@@ -35,10 +35,11 @@ def analysis_date(lines: DataFrame, offset_days: int = AS_OF_OFFSET_DAYS,
 
 
 def lifetime_summary(capped: DataFrame, as_of: dt.datetime | None = None, frequency: str = "invoices",
-                     monetary: str = "average") -> DataFrame:
+                     monetary: str = "average", extra: dict[str, Column] | None = None) -> DataFrame:
     """Span, age, invoices and average spend per repeat customer of cleaned, capped lines.
 
     ``frequency`` is "invoices" or "repeat", ``monetary`` the "average" per invoice or the "total".
+    ``extra`` holds further aggregates of a customer's lines to return.
 
     Without ``as_of`` the analysis date comes from the checkpointed per-customer table (its
     latest purchase), so the lines are scanned once.
@@ -48,7 +49,7 @@ def lifetime_summary(capped: DataFrame, as_of: dt.datetime | None = None, freque
     per_customer = (capped.groupBy("customer_id")
                     .agg(F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last"),
                          F.count_distinct("invoice").cast("long").alias("invoices"),
-                         F.sum("line_total").alias("total")))
+                         F.sum("line_total").alias("total"), *[c.alias(name) for name, c in (extra or {}).items()]))
     if as_of is None:
         per_customer = materialize(per_customer)
         as_of = analysis_date(per_customer, column="last")
@@ -59,4 +60,5 @@ def lifetime_summary(capped: DataFrame, as_of: dt.datetime | None = None, freque
                     days_to_weeks(elapsed_days("first", "last")).alias("recency_weeks"),
                     days_to_weeks(elapsed_days("first", as_of_col)).alias("age_weeks"),
                     (F.col("invoices") - F.lit(int(repeat))).alias("frequency"),
-                    (F.col("total") if monetary == "total" else F.col("total") / F.col("invoices")).alias("monetary")))
+                    (F.col("total") if monetary == "total" else F.col("total") / F.col("invoices")).alias("monetary"),
+                    *(extra or {})))

@@ -76,57 +76,78 @@ def partition_sums(df, kernel, names: list[str]) -> list[float]:
     return [float(v) for v in totals]
 
 
+def bgnbd_terms(batch, r, alpha, a, b) -> list[np.ndarray]:
+    """Log-likelihood and gradient of BG/NBD for each row (x, t_x, T); parameters are numbers or one per row."""
+    x, t_x, age = (batch[c].to_numpy(float) for c in ("x", "t_x", "T"))
+    rx = r + x
+    repeat = x > 0
+    bx1 = np.where(repeat, b + x - 1.0, 1.0)
+    u = -rx * np.log(alpha + age)
+    v = np.where(repeat, np.log(a) - np.log(bx1) - rx * np.log(alpha + t_x), -np.inf)
+    total = np.logaddexp(u, v)
+    ll = (log_gamma(rx) - log_gamma(r) + r * np.log(alpha) + log_gamma(a + b) - log_gamma(b)
+          + log_gamma(b + x) - log_gamma(a + b + x) + total)
+    w = np.where(repeat, np.exp(v - total), 0.0)
+    psi_ab, psi_abx = digamma(a + b), digamma(a + b + x)
+    return [ll,
+            digamma(rx) - digamma(r) + np.log(alpha) - (1 - w) * np.log(alpha + age) - w * np.log(alpha + t_x),
+            r / alpha - (1 - w) * rx / (alpha + age) - w * rx / (alpha + t_x),
+            psi_ab - psi_abx + w / a,
+            psi_ab + digamma(b + x) - digamma(b) - psi_abx - np.where(repeat, w / bx1, 0.0)]
+
+
+def gamma_gamma_terms(batch, p, q, v) -> list[np.ndarray]:
+    """Log-likelihood and gradient of Gamma-Gamma for each row (x, m); parameters are numbers or one per row."""
+    x, m = batch["x"].to_numpy(float), batch["m"].to_numpy(float)
+    px = p * x
+    log_vxm = np.log(v + x * m)
+    ll = (log_gamma(px + q) - log_gamma(px) - log_gamma(q) + q * np.log(v) + (px - 1) * np.log(m)
+          + px * np.log(x) - (px + q) * log_vxm)
+    psi_sum = digamma(px + q)
+    return [ll, x * (psi_sum - digamma(px) + np.log(m) + np.log(x) - log_vxm),
+            psi_sum - digamma(q) + np.log(v) - log_vxm, q / v - (px + q) / (v + x * m)]
+
+
 def bgnbd_kernel(r: float, alpha: float, a: float, b: float):
     """Weighted log-likelihood and gradient sums of BG/NBD over a batch of (x, t_x, T, c)."""
-    import math
-
-    constant = -math.lgamma(r) + r * math.log(alpha) + math.lgamma(a + b) - math.lgamma(b)
-    psi_r, psi_ab, psi_b = digamma(r), digamma(a + b), digamma(b)
-
-    def kernel(batch) -> np.ndarray:
-        x = batch["x"].to_numpy(float)
-        t_x = batch["t_x"].to_numpy(float)
-        age = batch["T"].to_numpy(float)
-        c = batch["c"].to_numpy(float)
-        rx = r + x
-        repeat = x > 0
-        bx1 = np.where(repeat, b + x - 1.0, 1.0)
-        u = -rx * np.log(alpha + age)
-        v = np.where(repeat, math.log(a) - np.log(bx1) - rx * np.log(alpha + t_x), -np.inf)
-        total = np.logaddexp(u, v)
-        ll = log_gamma(rx) + log_gamma(b + x) - log_gamma(a + b + x) + constant + total
-        w = np.where(repeat, np.exp(v - total), 0.0)
-        psi_abx = digamma(a + b + x)
-        d_r = digamma(rx) - psi_r + math.log(alpha) - (1 - w) * np.log(alpha + age) - w * np.log(alpha + t_x)
-        d_alpha = r / alpha - (1 - w) * rx / (alpha + age) - w * rx / (alpha + t_x)
-        d_a = psi_ab - psi_abx + w / a
-        d_b = psi_ab + digamma(b + x) - psi_b - psi_abx - np.where(repeat, w / bx1, 0.0)
-        return np.array([c @ ll, c @ d_r, c @ d_alpha, c @ d_a, c @ d_b])
-
-    return kernel
+    return lambda batch: np.array([batch["c"].to_numpy(float) @ t for t in bgnbd_terms(batch, r, alpha, a, b)])
 
 
 def gamma_gamma_kernel(p: float, q: float, v: float):
     """Weighted log-likelihood and gradient sums of Gamma-Gamma over a batch of (x, m, c)."""
-    import math
-
-    lg_q, psi_q = math.lgamma(q), digamma(q)
-
-    def kernel(batch) -> np.ndarray:
-        x = batch["x"].to_numpy(float)
-        m = batch["m"].to_numpy(float)
-        c = batch["c"].to_numpy(float)
-        px = p * x
-        log_vxm = np.log(v + x * m)
-        ll = (log_gamma(px + q) - log_gamma(px) - lg_q + q * math.log(v) + (px - 1) * np.log(m)
-              + px * np.log(x) - (px + q) * log_vxm)
-        psi_sum = digamma(px + q)
-        d_p = x * (psi_sum - digamma(px) + np.log(m) + np.log(x) - log_vxm)
-        d_q = psi_sum - psi_q + math.log(v) - log_vxm
-        d_v = q / v - (px + q) / (v + x * m)
-        return np.array([c @ ll, c @ d_p, c @ d_q, c @ d_v])
-
-    return kernel
+    return lambda batch: np.array([batch["c"].to_numpy(float) @ t for t in gamma_gamma_terms(batch, p, q, v)])
+
+
+def model_sums(df, terms, points: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Weighted sums of ``terms`` over the rows of each model, in one job for all models.
+
+    ``df`` has a column ``model`` with small numbers and a weight ``c``; ``points`` holds the
+    parameters of the models to evaluate, and rows of other models are skipped.
+    """
+    import pandas as pd
+
+    table = np.full((max(points) + 1, len(next(iter(points.values())))), np.nan)
+    for model, point in points.items():
+        table[model] = point
+    names = [f"s{i}" for i in range(table.shape[1] + 1)]
+
+    def run(batches):
+        totals = np.zeros((len(table), len(names)))
+        for batch in batches:
+            batch = batch[batch["model"] < len(table)]
+            batch = batch[~np.isnan(table[batch["model"].to_numpy(int), 0])]
+            if len(batch):
+                model, weight = batch["model"].to_numpy(int), batch["c"].to_numpy(float)
+                for i, term in enumerate(terms(batch, *table[model].T)):
+                    totals[:, i] += np.bincount(model, weight * term, len(table))
+        met = np.flatnonzero((totals != 0).any(axis=1))
+        yield pd.DataFrame({"model": met} | {n: totals[met, i] for i, n in enumerate(names)})
+
+    from pyspark.sql import functions as F
+
+    partial = df.mapInPandas(run, "model long, " + ", ".join(f"{n} double" for n in names))
+    rows = partial.groupBy("model").agg(*[F.sum(n).alias(n) for n in names]).collect()
+    return {row["model"]: np.array([row[n] for n in names]) for row in rows}
 
 
 def _ship_with_tasks() -> None:

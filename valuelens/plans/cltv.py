@@ -50,14 +50,14 @@ def repeat_churn_rates(totals: DataFrame) -> DataFrame:
 
 
 def value_segments(df: DataFrame, value: str, out: str = "segment",
-                   labels=VALUE_SEGMENT_LABELS) -> DataFrame:
-    """Quartile label of ``value`` (ties share a label; NULL value gives NULL).
+                   labels=VALUE_SEGMENT_LABELS, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Quartile label of ``value`` among the rows of the same ``groups`` (ties share a label; NULL value gives NULL).
 
     ``df`` is checkpointed first, since ranking reads it several times and floating-point
     values must be identical in every read.
     """
     base = materialize(df)
-    ranks = value_ranks(base, value, (), "_v_rank", "_v_n")
+    ranks = value_ranks(base, value, groups, "_v_rank", "_v_n")
     bucket = quantile_bucket("_v_rank", "_v_n", len(labels))
     return (ranks.attach(base).withColumn(out, value_segment_label(bucket, labels))
             .drop("_v_rank", "_v_n"))

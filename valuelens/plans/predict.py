@@ -69,20 +69,23 @@ def _series_name(weeks: float) -> str:
     return "_vl_series_" + f"{weeks:.6f}".replace(".", "_")
 
 
-def with_purchase_series(summary: DataFrame, weeks: list[float], params: BgNbdParams) -> DataFrame:
+def with_purchase_series(summary: DataFrame, weeks: list[float], params: BgNbdParams, by: tuple[str, ...] = ()) -> DataFrame:
     """Add the forecast series for each horizon, computed once per distinct (frequency, age).
 
+    When ``params`` are columns, ``by`` names them.
+
     The distinct pairs are bounded by the number of days of history times the number of
     distinct purchase counts, however many customers there are; the table is broadcast only
     when its counted size allows.
     """
     horizons = sorted({w for w in weeks if w > 0})
-    keys = summary.select("frequency", "age_weeks").distinct()
-    series = keys.select("frequency", "age_weeks", *[
+    names = ["frequency", "age_weeks", *by]
+    keys = summary.select(*names).distinct()
+    series = keys.select(*names, *[
         bgnbd.purchase_series(w, "frequency", "age_weeks", params).alias(_series_name(w)) for w in horizons])
     rows = keys.count()
     table = F.broadcast(series) if rows <= BROADCAST_ROWS else series
-    return summary.join(table, ["frequency", "age_weeks"], "left")
+    return summary.join(table, names, "left")
 
 
 def purchases(weeks: float, params: BgNbdParams) -> Column:
@@ -99,12 +102,13 @@ def clv_horizons(months: int = CLV_MONTHS, weeks_per_month: float = WEEKS_PER_MO
 
 def discounted_clv(purchase: BgNbdParams, spend: GammaGammaParams, months: int = CLV_MONTHS,
                    weeks_per_month: float = WEEKS_PER_MONTH,
-                   discount_rate: float = MONTHLY_DISCOUNT_RATE) -> Column:
+                   discount_rate: float = MONTHLY_DISCOUNT_RATE, spend_frequency: str = "frequency") -> Column:
     """Σ_(i=1..months) E[M]·(E(w·i) − E(w·(i−1))) / (1+d)^i; NULL when E[M] is NULL.
 
     Rows need the series columns of :func:`with_purchase_series` for the month-end horizons.
+    ``spend_frequency`` is the purchase count of the spend model.
     """
-    profit = gamma_gamma.expected_average_profit("frequency", "monetary", spend)
+    profit = gamma_gamma.expected_average_profit(spend_frequency, "monetary", spend)
     cumulative = [purchases(w, purchase) for w in clv_horizons(months, weeks_per_month)]
     total = None
     for i in range(1, months + 1):
@@ -114,22 +118,24 @@ def discounted_clv(purchase: BgNbdParams, spend: GammaGammaParams, months: int =
 
 
 def score_customers(summary: DataFrame, purchase: BgNbdParams, spend: GammaGammaParams,
-                    months: int = CLV_MONTHS, value_purchase: BgNbdParams | None = None) -> DataFrame:
+                    months: int = CLV_MONTHS, value_purchase: BgNbdParams | None = None,
+                    by: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """All forecast columns for each row of a lifetime summary.
 
-    The discounted value uses ``value_purchase`` when it is given.
+    The discounted value uses ``value_purchase`` when it is given. ``by`` names the columns of
+    purchase parameters that differ by row, ``keep`` further columns of the result.
     """
     value_purchase = value_purchase or purchase
     forecasts = [purchases(w, purchase).alias(name) for name, w in FORECAST_WEEKS.items()]
     horizons, value_horizons = list(FORECAST_WEEKS.values()), clv_horizons(months)
-    if value_purchase == purchase:
-        summary = with_purchase_series(summary, horizons + value_horizons, purchase)
+    if value_purchase is purchase or not by and value_purchase == purchase:
+        summary = with_purchase_series(summary, horizons + value_horizons, purchase, by)
     else:
         summary = with_purchase_series(with_purchase_series(summary, horizons, purchase), value_horizons, value_purchase)
     return summary.select(
         "customer_id", "recency_weeks", "age_weeks", "frequency", "monetary", *forecasts,
         gamma_gamma.expected_average_profit("frequency", "monetary", spend).alias("expected_average_profit"),
-        discounted_clv(value_purchase, spend, months).alias("clv"))
+        discounted_clv(value_purchase, spend, months).alias("clv"), *keep)
 
 
 def predicted_cltv(lines: DataFrame, months: int = CLV_MONTHS,
