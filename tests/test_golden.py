@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from valuelens.functions.dates import elapsed_days
 from valuelens.operators.cleaning import cap_upper, outlier_limits
-from valuelens.operators.ranking import quantile_bucket, value_ranks
+from valuelens.operators.selection import with_quantile_buckets
 from valuelens.operators.segments import value_segment_label
 from valuelens.plans.cltv import historical_cltv
 from valuelens.plans.rfm import rfm_segments
@@ -73,8 +73,7 @@ def test_historical_cltv(lines):
 
 def test_quintile_buckets(spark):
     df = spark.createDataFrame([(i,) for i in range(1, 8)], "v long")
-    ranks = value_ranks(df, "v")
-    out = ranks.attach(df).select("v", quantile_bucket("rank", "n", 5).alias("b")).orderBy("v")
+    out = with_quantile_buckets(df, {"v": "b"}, 5).orderBy("v")
     assert [r["b"] for r in out.collect()] == [1, 1, 2, 3, 4, 5, 5]
 
 
@@ -84,8 +83,7 @@ def test_quintile_buckets(spark):
 ])
 def test_quartile_labels(spark, values, labels):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "i long, v double")
-    ranks = value_ranks(df, "v")
-    out = ranks.attach(df).select("i", value_segment_label(quantile_bucket("rank", "n", 4)).alias("s"))
+    out = with_quantile_buckets(df, {"v": "b"}, 4).select("i", value_segment_label("b").alias("s"))
     assert [r["s"] for r in out.orderBy("i").collect()] == labels
 
 

@@ -1,4 +1,4 @@
-"""Physical plan checks for scale: partitioned ranking windows, no per-row Python, pushdown."""
+"""Physical plan checks for scale: scores from cut points, no per-row Python, pushdown."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 
-from valuelens.operators.ranking import row_numbers, value_ranks
+from valuelens.operators.selection import values_at, with_quantile_buckets
 from valuelens.plans import cltv, rfm
 from valuelens.sources import tables
 
@@ -16,15 +16,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_multi_range_ranking_never_uses_a_single_partition(spark):
-    pdf = pd.DataFrame({"id": np.arange(5000), "v": np.arange(5000) % 17})
-    df = spark.createDataFrame(pdf)
-    numbered = row_numbers(df, "v", ["id"], (), "rn", "n", rows_per_range=500)
-    plan = _plan(numbered)
-    assert "SinglePartition" not in plan
-    assert "hashpartitioning(_vl_range" in plan
-    ranks = value_ranks(df, "v", (), "r", "n", rows_per_range=5)
-    assert "SinglePartition" not in _plan(ranks.df)
+def test_scores_sort_counted_values_only(spark):
+    """No sort of all rows, neither in one task nor in ranges, and no join with a table of ranks."""
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(5000), "v": np.arange(5000) % 17}))
+    plan = _plan(with_quantile_buckets(df, {"v": "b"}, 5, (), {"v": "id"}))
+    assert "SinglePartition" not in plan and "SortMergeJoin" not in plan
+    windows = _plan(values_at(df.selectExpr("0 AS g", "v"), ["g"], "v", lambda t: t.selectExpr("*", "array(n - 1) AS at"), 1))
+    assert "SinglePartition" not in windows and windows.index("Window") < windows.index("HashAggregate")
 
 
 def test_pipelines_run_without_row_at_a_time_python(spark, sf001):

@@ -2,20 +2,17 @@
 
 Exact percentiles interpolate linearly at position p·(n−1) of the n sorted values. Spark's
 ``percentile`` aggregate keeps every distinct value in one buffer per group, which does not hold
-for a column like a customer id on a very large table. Here the values are counted per distinct
-value (a partial aggregate), running totals over the sorted distinct values come from
-:func:`running_totals`, and only the few rows that hold the wanted positions reach the driver.
+for a column like a customer id on a very large table; here the few values at the wanted positions
+are found by :func:`valuelens.operators.selection.values_at`.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuelens.functions.money import nan_to_null
-from valuelens.operators.ranking import ROWS_PER_RANGE, running_totals
+from valuelens.operators.selection import values_at
 
 # Accuracy of approximate percentiles: rank error at most n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10_000
@@ -27,68 +24,26 @@ def _lerp(lo: float, hi: float, t: float) -> float:
     return hi - diff * (1.0 - t) if t >= 0.5 else lo + diff * t
 
 
-def exact_percentiles_many(df: DataFrame, columns: list[str], probs: list[float],
-                           rows_per_range: int = ROWS_PER_RANGE) -> dict[str, dict[float, float | None]]:
-    """Percentiles of several columns in one pass (NULL and NaN ignored), interpolated at p·(n−1).
-
-    The columns are stacked as (column, value) rows and counted per distinct pair; one running
-    total over the sorted pairs then gives every column's positions at once.
-    """
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), nan_to_null(F.col(c).cast("double")).alias("v"))
-        for c in columns])).alias("s")).select("s.name", "s.v").filter(F.col("v").isNotNull())
-    # One row per distinct (column, value): small, and read three times below, so kept cached.
-    counted = stacked.groupBy("name", "v").agg(F.count(F.lit(1)).alias("c")).persist()
-    try:
-        return _positions(counted, columns, probs, rows_per_range)
-    finally:
-        counted.unpersist()
-
+def exact_percentiles_many(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, dict[float, float | None]]:
+    """Percentiles of several columns in shared passes (NULL and NaN ignored), interpolated at p·(n−1)."""
+    each = F.array(*[F.struct(F.lit(c).alias("name"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in columns])
+    stacked = df.select(F.inline(each)).filter(F.col("v").isNotNull())
+    around = [f(F.lit(p) * (F.col("n") - 1)).cast("long") for p in probs for f in (F.floor, F.ceil)]
 
-def _positions(counted: DataFrame, columns: list[str], probs: list[float],
-               rows_per_range: int) -> dict[str, dict[float, float | None]]:
-    stats = {r["name"]: (int(r["k"]), int(r["n"])) for r in
-             counted.groupBy("name").agg(F.count(F.lit(1)).alias("k"), F.sum("c").alias("n")).collect()}
     result: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in columns}
-    if not stats:
-        return result
-    offsets, acc = {}, 0
-    for name in sorted(stats):
-        offsets[name] = acc
-        acc += stats[name][1]
-    wanted: dict[str, dict[float, tuple[float, int, int]]] = {}
-    for name, (_, n) in stats.items():
-        wanted[name] = {}
-        for p in probs:
-            pos = p * (n - 1)
-            wanted[name][p] = (pos, int(math.floor(pos)), int(math.ceil(pos)))
-    global_positions = sorted({offsets[name] + i for name, ps in wanted.items()
-                               for _, lo, hi in ps.values() for i in (lo, hi)})
-    ranked = running_totals(counted, ["name", "v"], "c", "before", sum(k for k, _ in stats.values()),
-                            rows_per_range)
-    hit = None
-    for i in global_positions:
-        cond = (F.col("before") <= i) & (F.col("before") + F.col("c") > i)
-        hit = cond if hit is None else (hit | cond)
-    rows = ranked.filter(hit).select("v", "before", "c").collect()
-
-    def value_at(i: int) -> float:
-        for r in rows:
-            if r["before"] <= i < r["before"] + r["c"]:
-                return float(r["v"])
-        raise AssertionError("position not found")
-
-    for name, ps in wanted.items():
-        base = offsets[name]
-        for p, (pos, lo, hi) in ps.items():
-            result[name][p] = _lerp(value_at(base + lo), value_at(base + hi), pos - lo)
+    found: dict[str, dict[int, tuple]] = {}
+    for row in values_at(stacked, ["name"], "v", lambda g: g.withColumn("at", F.array(*around)), len(around)).collect():
+        found.setdefault(row["name"], {})[row["place"]] = (row["value"], row["before"] + row["offset"], row["n"])
+    for name, places in found.items():
+        for i, p in enumerate(probs):
+            (low, position, n), (high, _, _) = places[2 * i], places[2 * i + 1]
+            result[name][p] = _lerp(low, high, p * (n - 1) - position)
     return result
 
 
-def exact_percentiles(df: DataFrame, column: str, probs: list[float],
-                      rows_per_range: int = ROWS_PER_RANGE) -> dict[float, float | None]:
+def exact_percentiles(df: DataFrame, column: str, probs: list[float]) -> dict[float, float | None]:
     """Percentiles of one column (NULL and NaN ignored), interpolated at p·(n−1)."""
-    return exact_percentiles_many(df, [column], probs, rows_per_range)[column]
+    return exact_percentiles_many(df, [column], probs)[column]
 
 
 def approx_percentiles(df: DataFrame, columns: list[str], probs: list[float],

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from valuelens.functions.money import money
 from valuelens.operators.cleaning import AMOUNT, clean_lines
-from valuelens.operators.ranking import quantile_bucket, value_ranks
+from valuelens.operators.selection import with_quantile_buckets
 from valuelens.operators.segments import VALUE_SEGMENT_LABELS, value_segment_label
 from valuelens.session import materialize
 
@@ -53,14 +53,11 @@ def value_segments(df: DataFrame, value: str, out: str = "segment",
                    labels=VALUE_SEGMENT_LABELS, groups: tuple[str, ...] = ()) -> DataFrame:
     """Quartile label of ``value`` among the rows of the same ``groups`` (ties share a label; NULL value gives NULL).
 
-    ``df`` is checkpointed first, since ranking reads it several times and floating-point
-    values must be identical in every read.
+    ``df`` is checkpointed first, since finding the cut points reads it several times and
+    floating-point values must be identical in every read.
     """
-    base = materialize(df)
-    ranks = value_ranks(base, value, groups, "_v_rank", "_v_n")
-    bucket = quantile_bucket("_v_rank", "_v_n", len(labels))
-    return (ranks.attach(base).withColumn(out, value_segment_label(bucket, labels))
-            .drop("_v_rank", "_v_n"))
+    scored = with_quantile_buckets(materialize(df), {value: "_v_bucket"}, len(labels), groups)
+    return scored.withColumn(out, value_segment_label("_v_bucket", labels)).drop("_v_bucket")
 
 
 def historical_cltv(lines: DataFrame, profit: float = PROFIT_RATE) -> DataFrame:

@@ -21,7 +21,7 @@ from valuelens.models.gamma_gamma import GammaGammaFit, GammaGammaParams
 from valuelens.functions.dates import ntz_literal
 from valuelens.models.lifetime import lifetime_summary
 from valuelens.operators.cleaning import clean_lines_for_prediction
-from valuelens.operators.ranking import BROADCAST_ROWS
+from valuelens.operators.selection import BROADCAST_ROWS
 from valuelens.plans.cltv import segment_metric_profile, value_segments
 from valuelens.session import materialize
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from valuelens.functions.dates import elapsed_days, ntz_literal
 from valuelens.functions.money import money
 from valuelens.operators.cleaning import AMOUNT, clean_lines
-from valuelens.operators.ranking import ROWS_PER_RANGE, quantile_bucket, row_numbers, sizes, value_ranks
+from valuelens.operators.selection import with_quantile_buckets
 from valuelens.operators.segments import score_codes, segment_of
 from valuelens.session import materialize
 
@@ -66,28 +66,16 @@ def rfm_metrics(lines: DataFrame, as_of: dt.datetime | None = None) -> DataFrame
     return customer_metrics(clean_lines(lines), as_of)
 
 
-def score_rfm(metrics: DataFrame, id_col: str = "customer_id", groups: list[str] | tuple = (),
-              rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def score_rfm(metrics: DataFrame, id_col: str = "customer_id", groups: list[str] | tuple = ()) -> DataFrame:
     """Add quintile scores, score codes and segment to per-customer metrics.
 
     ``metrics`` needs ``recency``, ``frequency`` and ``monetary`` and must be unique on
-    ``groups + [id_col]``. With ``groups``, customers are ranked only against their own group.
-    The input is checkpointed first, since ranking reads it several times.
+    ``groups + [id_col]``. With ``groups``, customers are scored only against their own group.
+    The input is checkpointed first, since finding the cut points reads it several times.
     """
-    groups = list(groups)
-    base = materialize(metrics)
-    known = sizes(base, ["recency", "monetary", "frequency"], groups)
-    recency = value_ranks(base, "recency", groups, "_r_rank", "_r_n", rows_per_range, known)
-    monetary = value_ranks(base, "monetary", groups, "_m_rank", "_m_n", rows_per_range, known)
-    scored = row_numbers(base, "frequency", [id_col], groups, "_f_rank", "_f_n", rows_per_range, known)
-    scored = monetary.attach(recency.attach(scored))
-    scored = scored.select(
-        "*",
-        (F.lit(SCORE_BINS + 1) - quantile_bucket("_r_rank", "_r_n", SCORE_BINS)).cast("int").alias("recency_score"),
-        quantile_bucket("_f_rank", "_f_n", SCORE_BINS).alias("frequency_score"),
-        quantile_bucket("_m_rank", "_m_n", SCORE_BINS).alias("monetary_score"),
-    ).drop("_r_rank", "_r_n", "_f_rank", "_f_n", "_m_rank", "_m_n")
-    scored = score_codes(scored)
+    names = {"recency": "recency_score", "frequency": "frequency_score", "monetary": "monetary_score"}
+    scored = with_quantile_buckets(materialize(metrics), names, SCORE_BINS, groups, {"frequency": id_col})
+    scored = score_codes(scored.withColumn("recency_score", F.lit(SCORE_BINS + 1) - F.col("recency_score")))
     return scored.withColumn("segment", segment_of("rf_score"))
 
 
