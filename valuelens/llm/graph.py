@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from valuelens.session import checkpoint_dir
 
 
-def save(df: DataFrame) -> DataFrame:
+def save(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write a table into the cluster's shared checkpoint folder and read it back.
 
-    Cuts the lineage: a lost executor costs at most the tasks that read the table.
+    Cuts the lineage: a lost executor costs at most the tasks that read the table. Joins know the
+    size of a saved table, so a small one is broadcast without shuffling the other side.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

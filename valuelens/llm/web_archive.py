@@ -36,7 +36,7 @@ def write(pages: DataFrame, path: str) -> None:
     html = F.coalesce("html", F.lit(""))
     size = F.octet_length(html)
     known = pages.select("page_id", "url", html.alias("html"), size.alias("size"), F.sha2(html, 256).alias("content"))
-    last = (known.where(F.col("size") >= REVISIT_BYTES).groupBy("content")
+    last = save(known.where(F.col("size") >= REVISIT_BYTES).groupBy("content")
             .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
     refers_to = F.when(F.col("page_id").isNull() | (F.col("page_id") != F.col("stored_id")), name("stored_id"))
@@ -65,7 +65,6 @@ def _field(name: str, head: Column) -> Column:
 
 def _candidates(spark: SparkSession, path: str) -> DataFrame:
     """Every place at which a record may start, with the text up to the next such place."""
-    text = F.when(F.col("cut_before"), F.concat(F.lit(VERSION), F.col("value"))).otherwise(F.col("value"))
     raw = spark.read.option("lineSep", CUT).text(path).select(
         "value", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"), F.col("_metadata.file_block_start").alias("block"),
@@ -74,7 +73,7 @@ def _candidates(spark: SparkSession, path: str) -> DataFrame:
     return save(raw.withColumns({
         "head_bytes": F.octet_length(head) + len(RECORD_END),
         "content_bytes": _field("Content-Length", head).cast("long"),
-        "bytes": F.octet_length("value").cast("long")}))
+        "bytes": F.octet_length("value").cast("long")}), "zstd")
 
 
 def _reachable(links: DataFrame) -> DataFrame:
@@ -126,12 +125,13 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     broken = ends.where("end IS NULL OR end <> file_size").select("file_path", "start").first()
     if broken:
         raise ValueError(f"{broken.file_path}: the record at byte {broken.start} does not end where another starts")
-    sizes = records.groupBy("file", "record").agg(F.count("*").alias("pieces"))
-    owned = records.select("file", "block", "row", "start", "record").join(sizes, ["file", "record"])
-    texts = pieces.select("file", "block", "row", "value").join(owned, ["file", "block", "row"])
-    whole = texts.where("pieces = 1").select("value")
+    # Only the few records that a cut has parted are looked up and joined again; the others stay where they are.
+    parted = records.groupBy("file", "record").agg(F.count("*").alias("pieces")).where("pieces > 1")
+    parted = save(records.join(parted, ["file", "record"]).select("file", "block", "row", "start", "record"))
+    place = ["file", "block", "row"]
+    whole = pieces.where("file_size > 0").join(parted, place, "left_anti").select("value")
     parts = F.transform(F.array_sort(F.collect_list(F.struct("start", "value"))), lambda p: p["value"])
-    joined = texts.where("pieces > 1").groupBy("file", "record").agg(F.array_join(parts, CUT).alias("value")).select("value")
+    joined = pieces.join(parted, place).groupBy("file", "record").agg(F.array_join(parts, CUT).alias("value")).select("value")
     return _parsed(whole.unionByName(joined))
 
 
