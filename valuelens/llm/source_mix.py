@@ -25,8 +25,10 @@ WEIGHTS = (5, 2, 1)
 SHARE, MOST = 1.5, 2
 #: Documents whose probabilities move together in one task.
 BLOCK = 4096
-#: The smallest documents of a source, kept for the landing so that it can come close to the target.
+#: The smallest documents of a block, of which the landing tries all combinations.
 LANDING = 10
+#: Most further short documents of a block that are kept to make up for its longest document.
+OFFSETS = 400
 
 
 def word_counts(docs: DataFrame, *keep: str) -> DataFrame:
@@ -89,13 +91,37 @@ def flight(chance: np.ndarray, size: np.ndarray, draw: np.random.Generator) -> n
         chance[three] = np.where(p < 1e-9, 0, np.where(p > 1 - 1e-9, 1, p))
 
 
-def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Decide the last documents so that their words come nearest to what was expected."""
-    open_ = np.flatnonzero((chance > 0) & (chance < 1))
-    choices = np.array(list(itertools.product((0.0, 1.0), repeat=len(open_))))
-    miss = abs(choices @ size[open_] - chance[open_] @ size[open_]) + 1e-6 * abs(choices.sum(axis=1) - chance[open_].sum())
+def kept_for_landing(size: np.ndarray) -> np.ndarray:
+    """Short documents that stay undecided, so that they can make up for any long one in the landing.
+
+    These are the smallest ones, and further ones until together they are as long as the longest.
+    """
+    order = np.argsort(np.where(size > 0, size, size.max(initial=0) + 1), kind="stable")
+    others = order[LANDING:]
+    others = others[size[others] * OFFSETS >= max(size.max(initial=0), 1)]
+    enough = np.searchsorted(np.cumsum(size[others]), size.max(initial=0)) + 1
+    return np.concatenate([order[:LANDING], others[:enough]])
+
+
+def land(chance: np.ndarray, size: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """Decide the last documents so that their words come nearest to what was expected.
+
+    Long documents come first. Each is drawn by its chance unless the shorter ones could then no longer
+    meet the expected words; of the smallest ones the best combination is taken.
+    """
     chance = chance.copy()
-    chance[open_] = choices[miss.argmin()]
+    open_ = np.flatnonzero((chance > 0) & (chance < 1))
+    open_ = open_[np.argsort(-size[open_], kind="stable")]
+    left, shorter, number = float(chance[open_] @ size[open_]), int(size[open_].sum()), float(chance[open_].sum())
+    for i in open_[:-LANDING]:
+        shorter -= size[i]
+        taken = size[i] <= left and (left > shorter or draw.random() < chance[i])
+        chance[i] = taken
+        left, number = left - taken * size[i], number - taken
+    last = open_[-LANDING:]
+    choices = np.array(list(itertools.product((0.0, 1.0), repeat=len(last))))
+    miss = abs(choices @ size[last] - left) + 1e-6 * abs(choices.sum(axis=1) - number)
+    chance[last] = choices[miss.argmin()]
     return chance
 
 
@@ -107,11 +133,10 @@ def _move(rows: DataFrame, last: bool) -> DataFrame:
         table = table.take(order)
         draw = np.random.default_rng([int(key[0].as_py()) & (2**63 - 1), int(key[1].as_py())])
         chance, size = table["chance"].to_numpy().copy(), table["size"].to_numpy()
-        held = np.argsort(np.where(size > 0, size, size.max() + 1), kind="stable")[:LANDING] if last else []
-        moving = np.setdiff1d(np.arange(len(size)), held)
+        moving = np.setdiff1d(np.arange(len(size)), kept_for_landing(size))
         chance[moving] = flight(chance[moving], size[moving], draw)
         if last:
-            chance = land(chance, size)
+            chance = land(chance, size, draw)
         return table.set_column(names.index("chance"), "chance", pa.array(chance))
 
     return rows.repartition("source_key", "block").groupBy("source_key", "block").applyInArrow(decide, rows.schema)
@@ -129,13 +154,14 @@ def _copies(sizes: DataFrame) -> DataFrame:
         .withColumn("spread", F.xxhash64("doc_id", "size"))
         .withColumn("whole", F.floor(rate)).withColumn("chance", rate - F.floor(rate))
         .withColumn("blocks", F.ceil(F.col("n_docs") / BLOCK)))
-    decided = []
+    # A round leaves at most this many documents of a block undecided.
+    decided, rest = [], LANDING + OFFSETS + 3
     while most > BLOCK:
         moved = materialize(_move(waiting.withColumn("block", F.pmod("spread", "blocks")), last=False))
         done = F.col("chance").isin(0.0, 1.0)
         decided.append(moved.where(done))
-        waiting = moved.where(~done).withColumn("blocks", F.ceil(F.col("blocks") * 2 / BLOCK))
-        most = 2 * math.ceil(most / BLOCK)
+        waiting = moved.where(~done).withColumn("blocks", F.ceil(F.col("blocks") * rest / BLOCK))
+        most = rest * math.ceil(most / BLOCK)
     out = _move(waiting.withColumn("block", F.lit(0).cast("long")), last=True)
     for more in decided:
         out = out.unionByName(more)
