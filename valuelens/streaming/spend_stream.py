@@ -85,7 +85,9 @@ def run_stream(spark: SparkSession, source_dir: str, state_root: str, checkpoint
                files_per_batch: int = 1, segments_root: str | None = None,
                schema: T.StructType = INVOICE_LINES, max_batches: int | None = None,
                compact_every: int = COMPACT_EVERY) -> CustomerState:
-    """Process every file available in ``source_dir`` (in file order) and stop.
+    """Process every file available in ``source_dir``, oldest modification time first, and stop.
+
+    That order need not be the order in which the lines arrived. Totals do not depend on it.
 
     ``max_batches`` stops the query after that many micro-batches of this run, leaving the rest
     for a later run with the same checkpoint.
