@@ -1,5 +1,6 @@
 """Operators that treat documents one by one or by counts, on made-up rows with odd cases."""
 
+import functools
 import hashlib
 import math
 import os
@@ -199,13 +200,70 @@ def test_chances_are_a_distribution(spark, monkeypatch):
     data = np.random.default_rng(3).choice(np.frombuffer(b"abcab \n", np.uint8), 5000)
     keys, n = np.unique(context_tree.grams(data, np.array([0, 5000])), return_counts=True)
     context = np.append(np.unique(keys >> 8)[::40], int.from_bytes(b"abzzzz", "big"))
-    asked = (context[:, None] << 8 | np.arange(256)).ravel()
-    rows = [(0, int(k), int(c)) for k, c in zip(keys, n)] + [(1, int(k), 0) for k in asked]
-    found = context_tree.chances(spark.createDataFrame(rows, "block long, key long, n long")).where("block = 1").toPandas()
-    total = (10.0 ** found.log_chance).groupby(found.key // 256).sum()
+    asked = np.unique((context[:, None] << 8 | np.arange(256)).ravel())
+    rows = [(block, *piece) for block, part in enumerate([(keys, n), (asked, np.zeros(len(asked), np.int64))]) for piece in context_tree.pieces(*part, 5)]
+    found = context_tree.chances(spark.createDataFrame(rows, "block long, branch long, content binary"), np.float64).where("block = 1").collect()
+    keys, logs = map(np.concatenate, zip(*(context_tree.unpack(r.content, np.float64) for r in found)))
+    assert sorted(keys) == asked.tolist()
+    _, place = np.unique(keys >> 8, return_inverse=True)
+    total = np.bincount(place, 10.0 ** logs)
     assert len(total) == len(context) and np.allclose(total, 1, atol=1e-9)
 
 
+def plain_context_tree(trained, asked):
+    """log10 probability of each asked text under context-tree weighting, written out node by node."""
+    seen = {}
+
+    def walk(text):
+        data = b"\n" * context_tree.DEPTH + text
+        for at in range(context_tree.DEPTH, len(data)):
+            for step in range(8):
+                done = (256 | data[at]) >> 8 - step
+                yield [(data[at - depth:at], done) for depth in range(context_tree.DEPTH + 1)], data[at] >> 7 - step & 1
+
+    for text in trained:
+        for nodes, bit in walk(text):
+            for node in nodes:
+                seen.setdefault(node, [0, 0])[bit] += 1
+    below = {}
+    for context, done in seen:
+        if context:
+            below.setdefault((context[1:], done), []).append((context, done))
+
+    def own(node):
+        a, b = seen[node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weighted(node):
+        if len(node[0]) == context_tree.DEPTH:
+            return own(node)
+        return np.logaddexp(own(node), sum(map(weighted, below[node]))) - math.log(2)
+
+    def chance_of_one(nodes):
+        mixed, left, chance = 0.0, 1.0, 0.5
+        for node in nodes:
+            if node not in seen:
+                break
+            a, b = seen[node]
+            estimate = (b + 0.5) / (a + b + 1)
+            share = 1 if len(node[0]) == context_tree.DEPTH else math.exp(own(node) - math.log(2) - weighted(node))
+            chance = mixed + left * estimate
+            mixed, left = mixed + left * share * estimate, left * (1 - share)
+        return chance
+
+    return [sum(math.log10(p if bit else 1 - p) for nodes, bit in walk(text) for p in [chance_of_one(nodes)]) for text in asked]
+
+
+def test_scores_equal_a_plain_context_tree(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["the", "cat", "Sat", "on", "été", "mat,", "x1"], k=draw.randrange(12))) for _ in range(30)]
+    plain = [("".join(w + " " for w in WORD.findall(t)) + "\n").replace("S", "s").encode() for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.score for r in context_tree.score(rows, F.col("doc_id") >= 20).collect()}
+    assert np.allclose([found[k] for k in range(30)], plain_context_tree(plain[:20], plain), rtol=1e-5)
+
+
 def test_rare_contexts_count_in_a_large_corpus(spark):
     rows = [(k, "the of and " * 10000) for k in range(10)] + [(k, "vexing quartz blimp") for k in range(10, 13)]
     rows += [(20, "vexing quartz blimp"), (21, "gnixev ztrauq pmilb")]

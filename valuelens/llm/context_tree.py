@@ -6,7 +6,8 @@ from how well each predicted the training data. Every context of the training te
 however rare, so the tree grows with the corpus and no task holds it as a whole: contexts that share
 their nearest ``STEM`` bytes form a branch, and whole branches are weighed side by side. Only the
 shorter contexts, whose number the alphabet bounds, are weighed in one place. Texts are scored in
-blocks, each of which receives the chances of its own distinct bytes in context.
+blocks, each of which receives the chances of its own distinct bytes in context. What blocks and
+branches send each other are sorted keys, packed into few rows.
 
 For comparison the scores carry those of a smoothed word-frequency model over the same tokens.
 """
@@ -14,9 +15,12 @@ For comparison the scores carry those of a smoothed word-frequency model over th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,9 @@ DEPTH = 6
 STEM = 3
 #: Bytes of text that are scored together, and distinct bytes in context that are weighed together.
 BLOCK, TOGETHER = 64 << 20, 1 << 18
+#: Branches are dealt out to so many tasks or more: eight times the root of the number of full blocks, so that
+#: neither a block's share of a branch nor a whole branch grows in proportion to the corpus.
+LEAST_BRANCHES = 64
 #: A word that makes up one part in this of the training tokens is looked up in each task, at most so many.
 FREQUENT = 1 << 21
 #: Distinct counts that a task gathers before it merges them.
@@ -37,6 +44,7 @@ HELD = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _GAP, _END = 0x20, 0x0A
+_STEM_BITS = 8 * (DEPTH + 1 - STEM)
 TEXT, GRAM, WORD = 0, 1, 2
 
 
@@ -84,50 +92,100 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[first], np.add.reduceat(n[order], first)
 
 
-def count(docs: DataFrame) -> DataFrame:
+class Tally:
+    """Counts by key, merged each time that their number has doubled."""
+
+    def __init__(self):
+        self._parts, self._size, self._merged = [], 0, 0
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self._parts.append((keys, n))
+        self._size += len(keys)
+        if self._size > 2 * max(self._merged, HELD):
+            self._parts = [_merged(self._parts)]
+            self._size = self._merged = len(self._parts[0][0])
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        return _merged(self._parts) if self._size else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
+    """Ascending keys, as differences, and the values beside them, compressed byte place by byte place."""
+    planes = (x.view(np.uint8).reshape(len(x), -1).T.tobytes() for x in (np.diff(keys, prepend=0), values))
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
+
+
+def unpack(content, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values from the bytes that :func:`pack` made; the values are of type ``kind``."""
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(content), np.uint8)
+    n = len(data) // (8 + np.dtype(kind).itemsize)
+    steps, values = (np.ascontiguousarray(x.reshape(-1, n).T).view(t).ravel() for x, t in ((data[:8 * n], np.int64), (data[8 * n:], kind)))
+    return np.cumsum(steps), values
+
+
+def pieces(keys: np.ndarray, n: np.ndarray, branches: int) -> Iterator[tuple[int, bytes]]:
+    """Cut ascending bytes in context into the branches of the tree, each packed."""
+    branch = (tx.mix((keys >> _STEM_BITS).astype(np.uint64)) % np.uint64(branches)).astype(np.int64)
+    order = np.argsort(branch, kind="stable")
+    cuts = np.flatnonzero(np.diff(branch[order], prepend=-1, append=branches))
+    for start, stop in zip(cuts, cuts[1:]):
+        rows = order[start:stop]
+        yield int(branch[rows[0]]), pack(keys[rows], n[rows])
+
+
+def _pack_texts(part: pa.RecordBatch) -> pa.Buffer:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(part)
+    return sink.getvalue()
+
+
+def count(docs: DataFrame, branches: int) -> DataFrame:
     """The texts in blocks, and what each block holds: distinct bytes in context, and words.
 
-    Rows of kind ``TEXT`` are the documents; those of the other kinds say how often the training texts
-    of the block hold ``key``. Bytes in context that only held-out texts have are there with ``n`` = 0.
+    Rows of kind ``TEXT`` hold documents, packed. Those of kind ``GRAM`` hold the block's share of one
+    branch: bytes in context and how often training texts of the block have them, 0 if only held-out
+    texts do. Those of kind ``WORD`` say how often the training texts have the word ``key``.
     """
     def gather(batches):
         from pyspark import TaskContext
 
-        block, size, held, merged = TaskContext.get().partitionId() << 12, 0, {GRAM: [], WORD: []}, {GRAM: 0, WORD: 0}
+        block, size, place, found, said = TaskContext.get().partitionId() << 12, 0, 0, Tally(), Tally()
+
+        def rows(kind, branch, content):
+            none = len(branch)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(none, kind, np.int32)), pa.array(np.full(none, block)), pa.array(branch, pa.int64()), pa.array(content, pa.binary()),
+                 pa.nulls(none, pa.int64()), pa.nulls(none, pa.int64())], names)
 
         def contents():
-            for kind, parts in held.items():
-                if parts:
-                    keys, n = _merged(parts)
-                    none = len(keys)
-                    yield from pa.table(
-                        [pa.array(np.full(none, kind, np.int32)), pa.array(np.full(none, block)), pa.nulls(none, pa.int64()), pa.nulls(none, pa.bool_()),
-                         pa.nulls(none, pa.string()), pa.array(keys.view(np.int64)), pa.array(n)], names).to_batches(1 << 17)
-
-        names = ["kind", "block", "doc_id", "held_out", "text", "key", "n"]
+            for branch, content in pieces(*found.total(), branches):
+                yield rows(GRAM, [branch], [content])
+            keys, n = said.total()
+            none = len(keys)
+            yield from pa.table(
+                [pa.array(np.full(none, WORD, np.int32)), pa.array(np.full(none, block)), pa.nulls(none, pa.int64()), pa.nulls(none, pa.binary()),
+                 pa.array(keys.view(np.int64)), pa.array(n)], names).to_batches(1 << 17)
+
+        names = ["kind", "block", "branch", "content", "key", "n"]
         for part in tx.slices(batches):
-            none = part.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(none, TEXT, np.int32)), pa.array(np.full(none, block)), part.column("doc_id"), part.column("held_out"),
-                 part.column("text"), pa.nulls(none, pa.int64()), pa.nulls(none, pa.int64())], names)
+            yield rows(TEXT, [place], [_pack_texts(part).to_pybytes()])
             data, offsets, hashes, first = token_bytes(part.column("text"))
             learnt = ~part.column("held_out").to_numpy(zero_copy_only=False)
             keys, known = grams(data, offsets), np.repeat(learnt, np.diff(offsets))
-            for kind, some, weight in ((GRAM, keys[known], 1), (GRAM, keys[~known], 0), (WORD, hashes[np.repeat(learnt, np.diff(first))], 1)):
+            for tally, some, weight in ((found, keys[known], 1), (found, keys[~known], 0), (said, hashes[np.repeat(learnt, np.diff(first))], 1)):
                 if len(some):
-                    found, n = np.unique(some, return_counts=True)
-                    held[kind].append((found, n * weight))
-                    if sum(len(k) for k, _ in held[kind]) > 2 * max(merged[kind], HELD):
-                        held[kind] = [_merged(held[kind])]
-                        merged[kind] = len(held[kind][0][0])
-            size += len(data)
+                    distinct, n = np.unique(some, return_counts=True)
+                    tally.add(distinct, n * weight)
+            size, place = size + len(data), place + 1
             if size >= BLOCK:
                 yield from contents()
-                block, size, held, merged = block + 1, 0, {GRAM: [], WORD: []}, {GRAM: 0, WORD: 0}
-        yield from contents()
+                block, size, place, found, said = block + 1, 0, 0, Tally(), Tally()
+        if size:
+            yield from contents()
 
     return docs.select("doc_id", "held_out", "text").mapInArrow(
-        gather, "kind int, block long, doc_id long, held_out boolean, text string, key long, n long")
+        gather, "kind int, block long, branch long, content binary, key long, n long")
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -184,57 +242,72 @@ def descend(levels: list, mixed: np.ndarray, left: np.ndarray, chance: np.ndarra
     return mixed, left, chance
 
 
-def _branches(batches) -> Iterator[pa.Table]:
-    """Whole branches, about ``TOGETHER`` rows at a time, from record batches sorted by ``key``."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= TOGETHER:
-            table = pa.Table.from_batches(held)
-            stem = table["key"].to_numpy() >> 8 * (DEPTH + 1 - STEM)
-            cut = int(np.searchsorted(stem, stem[-1]))
-            if cut:
-                yield table.slice(0, cut)
-            held, rows = table.slice(cut).to_batches(), 0
-    if held:
-        yield pa.Table.from_batches(held)
+def _stems(keys: np.ndarray) -> Iterator[slice]:
+    """Stretches of about ``TOGETHER`` ascending keys that never part contexts with the same stem."""
+    first = np.flatnonzero(np.diff(keys >> _STEM_BITS, prepend=-1))
+    start = 0
+    while start < len(keys):
+        later = first[np.searchsorted(first, start + TOGETHER):]
+        stop = int(later[0]) if len(later) else len(keys)
+        yield slice(start, stop)
+        start = stop
 
 
-def _by_branch(rows: DataFrame) -> DataFrame:
-    return rows.repartition(F.shiftright("key", 8 * (DEPTH + 1 - STEM))).sortWithinPartitions("key")
+def _by_branch(batches) -> Iterator[tuple[int, Iterator[tuple[int, int | None, pa.Buffer]]]]:
+    """The rows ``(branch, block, content)`` of each branch, one at a time, from batches sorted by branch."""
+    rows = ((branch, block, content.as_buffer()) for batch in batches for branch, block, content in zip(
+        batch.column("branch").to_pylist(), batch.column("block").to_pylist(), batch.column("content")))
+    return groupby(rows, itemgetter(0))
 
 
-def chances(contents: DataFrame) -> DataFrame:
-    """log10 probability of each byte in context: ``block``, ``key``, ``log_chance``.
+def chances(counted: DataFrame, kind: type = np.float32) -> DataFrame:
+    """log10 probability of each byte in context, as numbers of type ``kind``.
 
-    ``contents`` has ``block``, ``key`` and ``n``, the number of times that training texts hold the key.
+    ``counted`` has rows ``(block, branch, content)`` from :func:`pieces`; the result has a row for each of
+    them, whose ``content`` holds the same keys beside their probabilities. A task reads the blocks of
+    a branch one after the other and holds only the branch's distinct keys.
     """
     def weigh(batches):
-        for table in _branches(batches):
-            nodes, zeros, ones, *_ = decisions(table["key"].to_numpy(), table["n"].to_numpy())
-            _, upper = climb(nodes, zeros, ones, None, DEPTH + 1 - STEM)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in upper], ["node", "zeros", "ones", "inner"])
-
-    totals = graph.save(contents.groupBy("key").agg(F.sum("n").alias("n")))
-    upper = (_by_branch(totals).mapInArrow(weigh, "node long, zeros double, ones double, inner double")
-             .groupBy("node").agg(*(F.sum(x).alias(x) for x in ("zeros", "ones", "inner"))).orderBy("node").toArrow())
+        names = ["branch", "content", "node", "zeros", "ones", "inner"]
+        for branch, rows in _by_branch(batches):
+            tally = Tally()
+            for *_, content in rows:
+                tally.add(*unpack(content))
+            keys, n = tally.total()
+            yield pa.RecordBatch.from_arrays([pa.array([branch]), pa.array([pack(keys, n)]), pa.nulls(1, pa.int64()), *[pa.nulls(1, pa.float64())] * 3], names)
+            for part in _stems(keys):
+                nodes, zeros, ones, *_ = decisions(keys[part], n[part])
+                _, upper = climb(nodes, zeros, ones, None, DEPTH + 1 - STEM)
+                none = len(upper[0])
+                yield pa.RecordBatch.from_arrays([pa.nulls(none, pa.int64()), pa.nulls(none, pa.binary()), *map(pa.array, upper)], names)
+
+    sort = lambda rows: rows.repartition("branch").sortWithinPartitions("branch", "block")
+    trees = graph.save(sort(counted.select("branch", "block", "content")).mapInArrow(
+        weigh, "branch long, content binary, node long, zeros double, ones double, inner double"))
+    upper = (trees.where("node is not null").groupBy("node").agg(*(F.sum(x).alias(x) for x in ("zeros", "ones", "inner"))).orderBy("node").toArrow())
     nodes, zeros, ones, inner = (upper[x].to_numpy() for x in ("node", "zeros", "ones", "inner"))
     levels, (roots, *_) = climb(nodes, zeros, ones, inner, STEM)
     start = descend(levels, np.zeros(len(roots)), np.ones(len(roots)), np.full(len(roots), 0.5))
-    shared = contents.sparkSession.sparkContext.broadcast((nodes, *start))
+    shared = counted.sparkSession.sparkContext.broadcast((nodes, *start))
 
     def evaluate(batches):
         known, *start = shared.value
-        for table in _branches(batches):
-            nodes, zeros, ones, row, bit = decisions(table["key"].to_numpy(), table["n"].to_numpy())
-            levels, (top, *_) = climb(nodes, zeros, ones, None, DEPTH + 1 - STEM)
-            at = np.searchsorted(known, top)
-            chance = descend(levels, *(x[at] for x in start))[2][row]
-            logs = np.log10(np.where(bit == 1, chance, 1 - chance)).sum(axis=1)
-            yield from pa.table([table["key"], pa.array(logs)], ["key", "log_chance"]).to_batches(1 << 17)
-
-    return contents.select("block", "key").join(_by_branch(totals).mapInArrow(evaluate, "key long, log_chance double"), "key")
+        for _, rows in _by_branch(batches):
+            _, _, tree = next(rows)  # without a block, so it comes first
+            keys, n = unpack(tree)
+            logs = np.empty(len(keys), kind)
+            for part in _stems(keys):
+                nodes, zeros, ones, row, bit = decisions(keys[part], n[part])
+                levels, (top, *_) = climb(nodes, zeros, ones, None, DEPTH + 1 - STEM)
+                at = np.searchsorted(known, top)
+                chance = descend(levels, *(x[at] for x in start))[2][row]
+                logs[part] = np.log10(np.where(bit == 1, chance, 1 - chance)).sum(axis=1)
+            for _, block, content in rows:
+                asked, _ = unpack(content)
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([pack(asked, logs[np.searchsorted(keys, asked)])])], ["block", "content"])
+
+    whole = trees.where("branch is not null").select("branch", F.lit(None).cast("long").alias("block"), "content")
+    return sort(whole.unionByName(counted.select("branch", "block", "content"))).mapInArrow(evaluate, "block long, content binary")
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -247,9 +320,9 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     texts every byte is equally likely. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counted = graph.save(count(docs))
+    ends, size = docs.agg(F.count_if(~F.col("held_out")), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    counted = graph.save(count(docs, max(LEAST_BRANCHES, int(8 * (size / BLOCK) ** 0.5))))
     words = graph.save(counted.where(F.col("kind") == WORD).groupBy("key").agg(F.sum("n").alias("n")))
-    ends = docs.where("not held_out").count()
     distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
     common = F.col("n") * FREQUENT >= tokens
@@ -263,8 +336,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         for run in graph.runs(batches, "block"):
             row = run["block"][0].as_py() << 28
             n_texts = int((run["kind"].to_numpy() == TEXT).sum())
-            seen, chance = (run[x].slice(n_texts).to_numpy() for x in ("key", "log_chance"))
-            for part in tx.slices(run.slice(0, n_texts).to_batches()):
+            seen, chance = map(np.concatenate, zip(*(unpack(x.as_buffer(), np.float32) for x in run["content"].slice(n_texts))))
+            order = np.argsort(seen)
+            seen, chance = seen[order], chance[order].astype(np.float64)
+            for part in (x for packed in run["content"].slice(0, n_texts) for x in pa.ipc.open_stream(packed.as_buffer())):
                 data, offsets, hashes, first = token_bytes(part.column("text"))
                 met, place = np.unique(grams(data, offsets), return_inverse=True)
                 scores = np.add.reduceat(chance[np.searchsorted(seen, met)][place], offsets[:-1])
@@ -282,9 +357,9 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                     ["row", "doc_id", "held_out", "n_tokens", "n_known", "gain", "score", "n_bytes", "rare"])
                 row += part.num_rows
 
-    texts = counted.where(F.col("kind") == TEXT).select("block", "kind", "doc_id", "held_out", "text")
-    wanted = chances(counted.where(F.col("kind") == GRAM).select("block", "key", "n")).withColumn("kind", F.lit(GRAM))
-    scored = graph.save(texts.unionByName(wanted, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "kind", "key").mapInArrow(
+    texts = counted.where(F.col("kind") == TEXT).select("block", "kind", "branch", "content")
+    wanted = chances(counted.where(F.col("kind") == GRAM)).withColumn("kind", F.lit(GRAM))
+    scored = graph.save(texts.unionByName(wanted, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "kind", "branch").mapInArrow(
         evaluate, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, gain double, score double, n_bytes long, rare array<long>"))
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words.where(~common), "key")
             .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_gain")))
