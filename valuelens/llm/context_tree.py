@@ -32,14 +32,16 @@ DEPTH = 6
 #: Contexts with the same bytes nearest to the decision, so many, are weighed in one task.
 STEM = 3
 #: Bytes of text that are scored together, and distinct bytes in context that are weighed together.
-BLOCK, TOGETHER = 64 << 20, 1 << 18
+BLOCK, TOGETHER = 64 << 20, 1 << 16
+#: Bytes of text that are looked at together.
+SLICE = 1 << 19
 #: Branches are dealt out to so many tasks or more: eight times the root of the number of full blocks, so that
 #: neither a block's share of a branch nor a whole branch grows in proportion to the corpus.
 LEAST_BRANCHES = 64
 #: A word that makes up one part in this of the training tokens is looked up in each task, at most so many.
 FREQUENT = 1 << 21
 #: Distinct counts that a task gathers before it merges them.
-HELD = 1 << 20
+HELD = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -93,20 +95,30 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 class Tally:
-    """Counts by key, merged each time that their number has doubled."""
+    """Counts by ascending key; new ones are gathered and then put between those known."""
 
     def __init__(self):
-        self._parts, self._size, self._merged = [], 0, 0
+        self._known, self._new, self._size = None, [], 0
 
     def add(self, keys: np.ndarray, n: np.ndarray) -> None:
-        self._parts.append((keys, n))
+        self._new.append((keys, n))
         self._size += len(keys)
-        if self._size > 2 * max(self._merged, HELD):
-            self._parts = [_merged(self._parts)]
-            self._size = self._merged = len(self._parts[0][0])
+        if self._size > max(HELD, 0 if self._known is None else len(self._known[0]) // 4):
+            self.total()
 
     def total(self) -> tuple[np.ndarray, np.ndarray]:
-        return _merged(self._parts) if self._size else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        if self._size:
+            keys, n = _merged(self._new)
+            self._new, self._size = [], 0
+            if self._known is None:
+                self._known = keys, n
+            else:
+                known, total = self._known
+                at = np.searchsorted(known, keys)
+                met = known[np.minimum(at, len(known) - 1)] == keys
+                total[at[met]] += n[met]
+                self._known = np.insert(known, at[~met], keys[~met]), np.insert(total, at[~met], n[~met])
+        return self._known or (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
@@ -168,7 +180,7 @@ def count(docs: DataFrame, branches: int) -> DataFrame:
                  pa.array(keys.view(np.int64)), pa.array(n)], names).to_batches(1 << 17)
 
         names = ["kind", "block", "branch", "content", "key", "n"]
-        for part in tx.slices(batches):
+        for part in tx.slices(batches, max_bytes=SLICE):
             yield rows(TEXT, [place], [_pack_texts(part).to_pybytes()])
             data, offsets, hashes, first = token_bytes(part.column("text"))
             learnt = ~part.column("held_out").to_numpy(zero_copy_only=False)
