@@ -56,6 +56,7 @@ CASES = [
     ("gamma_gamma_expected_profit", jobs.gamma_gamma_expected_profit, "gamma_gamma_expected_profit", ["customer_id"]),
     ("frequency_calibration", jobs.frequency_calibration, "frequency_calibration", ["frequency_bin"]),
     ("monthly_rfm_segment_counts", jobs.monthly_rfm_segment_counts, "monthly_segment_counts", ["as_of", "segment"]),
+    ("customer_segment_history", jobs.customer_segment_history, "segment_runs", ["customer_id", "valid_from"]),
     ("country_rfm_segments", jobs.country_rfm_segments, "country_rfm_segments", ["customer_id"]),
     ("match_cancellations", jobs.match_cancellations, "cancelled_sales", None),
     ("cohort_lifetime_value", jobs.cohort_lifetime_value, "cohort_months", ["cohort_month", "month_number"]),

@@ -22,7 +22,7 @@ from valuelens.models import bgnbd, gamma_gamma
 from valuelens.models.bgnbd import BgNbdParams
 from valuelens.models.gamma_gamma import GammaGammaParams
 from valuelens.plans import (
-    activity, approx_rfm, audiences, backtest, channels, cltv, cohorts, contacts, history, ingest, markets, predict, profiles, returns, rfm)
+    activity, approx_rfm, audiences, backtest, bundles, channels, cltv, cohorts, contacts, history, ingest, markets, predict, profiles, returns, rfm)
 from valuelens.session import materialize, new_run_dir, state_dir
 from valuelens.sources import tables
 from valuelens.sources.sinks import export_ids, write_csv, write_table
@@ -573,6 +573,12 @@ def monthly_rfm_segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.monthly_segment_counts(tables.invoice_lines(spark, base_dir), *SNAPSHOT_MONTHS)
 
 
+def customer_segment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer's path through the segments, written as a table with validity dates."""
+    path = history.segment_history(tables.invoice_lines(spark, base_dir), *SNAPSHOT_MONTHS)
+    return write_table(path, f"{new_run_dir(spark, 'customer_segment_history')}/segments")
+
+
 def country_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """RFM scores and segments with customers ranked within their country."""
     return history.country_rfm_segments(tables.invoice_lines(spark, base_dir))
@@ -583,6 +589,11 @@ def approx_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_rfm.approx_rfm_scores(tables.invoice_lines(spark, base_dir))
 
 
+def product_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of products that at least one in a hundred invoices holds together, for bundle offers."""
+    return bundles.product_bundles(tables.invoice_lines(spark, base_dir))
+
+
 # ---------------------------------------------------------------- incremental tables
 
 def rfm_metrics_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
