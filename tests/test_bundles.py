@@ -1,4 +1,4 @@
-"""Product bundles against a search that widens sets one product at a time."""
+"""Product bundles against a search that widens sets one product at a time, and tables without sales."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from tests.frames import duckdb_frame
 from valuelens import jobs
-from valuelens.plans import bundles, reference
+from valuelens.plans import bundles, history, reference
 from valuelens.sources import tables
 
 
@@ -43,5 +43,7 @@ def test_product_bundles(spark, folder):
         assert row.size == len(items) and math.isclose(row.support, row.invoices / n) and math.isclose(row.lift, row.invoices / n / alone)
 
 
-def test_no_sales_no_bundles(spark, odd):
-    assert bundles.product_bundles(tables.invoice_lines(spark, odd).limit(0)).count() == 0
+def test_no_sales(spark, odd):
+    nothing = tables.invoice_lines(spark, odd).limit(0)
+    assert bundles.product_bundles(nothing).count() == 0
+    assert history.segment_history(nothing).count() == 0
