@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from tests.frames import duckdb_frame
@@ -47,3 +48,17 @@ def test_no_sales(spark, odd):
     nothing = tables.invoice_lines(spark, odd).limit(0)
     assert bundles.product_bundles(nothing).count() == 0
     assert history.segment_history(nothing).count() == 0
+
+
+def test_sets_are_counted_over_all_partitions_at_once(spark):
+    products = [f"{code:03}" for code in range(80)]
+    rows = [[code for number, code in enumerate(products) if basket % (number + 1) == 0] + ["unknown"] for basket in range(1, 301)]
+    bought = spark.createDataFrame([(items,) for items in rows], "items array<string>").repartition(3)
+    sets = bundles.wider_sets([(number,) for number in range(80)])
+    assert len(sets) == 80 * 79 // 2 > bundles.SETS_AT_ONCE
+    expected = [sum(products[a] in items and products[b] in items for items in rows) for a, b in sets]
+    assert bundles.count_sets(bought, products, np.array(sets)).tolist() == expected
+
+
+def test_wider_sets_have_only_known_parts():
+    assert bundles.wider_sets([(0, 1), (0, 2), (0, 3), (1, 2), (2, 3)]) == [(0, 1, 2), (0, 2, 3)]
