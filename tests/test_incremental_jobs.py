@@ -10,7 +10,7 @@ import pytest
 
 from valuelens import jobs
 from valuelens.plans import history
-from valuelens.session import output_root
+from valuelens.session import output_root, state_dir
 from valuelens.sources import tables
 from valuelens.streaming.customer_state import CustomerState
 
@@ -80,6 +80,17 @@ def test_streams_read_only_new_files(spark, tmp_path):
     assert first == {1: 1, 2: 1} and second == {1: 2, 2: 1}
 
 
+@pytest.mark.parametrize("job", ["streaming_customer_spend"])
+def test_small_files_share_a_micro_batch(spark, tmp_path, job):
+    day = dt.datetime(2022, 5, 1)
+    lines(spark, [(c, f"{c}", day) for c in range(1, 7)]).repartition(6, "customer_id").write.option(
+        "maxRecordsPerFile", 1).parquet(f"{tmp_path}/invoice_lines.parquet")
+    found = getattr(jobs, job)(spark, str(tmp_path)).collect()
+    assert sum(r["line_count" if job == "streaming_customer_spend" else "customer_count"] for r in found) == 6
+    state = CustomerState(spark, f"{state_dir(spark, job, str(tmp_path))}/state")
+    assert state.versions() == [0]
+
+
 def test_invoice_over_two_months_counts_once(spark):
     table = lines(spark, [(1, "5", dt.datetime(2022, 1, 31)), (1, "5", dt.datetime(2022, 2, 1)), (1, "6", dt.datetime(2022, 3, 2))])
     found = history.monthly_snapshots(table, dt.datetime(2022, 2, 1), dt.datetime(2022, 5, 1)).orderBy("as_of").collect()

@@ -84,11 +84,13 @@ COMPACT_EVERY = 20
 def run_stream(spark: SparkSession, source_dir: str, state_root: str, checkpoint_dir: str,
                files_per_batch: int = 1, segments_root: str | None = None,
                schema: T.StructType = INVOICE_LINES, max_batches: int | None = None,
-               compact_every: int = COMPACT_EVERY) -> CustomerState:
+               compact_every: int = COMPACT_EVERY, bytes_per_batch: int | None = None) -> CustomerState:
     """Process every file available in ``source_dir``, oldest modification time first, and stop.
 
     That order need not be the order in which the lines arrived. Totals do not depend on it.
 
+    A micro-batch takes ``files_per_batch`` files or, if ``bytes_per_batch`` is given, as many files as
+    fit into that size (at least one), so that many small files do not each cost a merge.
     ``max_batches`` stops the query after that many micro-batches of this run, leaving the rest
     for a later run with the same checkpoint.
     """
@@ -106,8 +108,8 @@ def run_stream(spark: SparkSession, source_dir: str, state_root: str, checkpoint
             segments.write(segment_counts(state, batch_id), batch_id)
         processed.append(batch_id)
 
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    stream = spark.readStream.schema(schema).option(*limit).parquet(source_dir)
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     try:
