@@ -80,7 +80,7 @@ def test_streams_read_only_new_files(spark, tmp_path):
     assert first == {1: 1, 2: 1} and second == {1: 2, 2: 1}
 
 
-@pytest.mark.parametrize("job", ["streaming_customer_spend"])
+@pytest.mark.parametrize("job", ["streaming_customer_spend", "streaming_segment_counts"])
 def test_small_files_share_a_micro_batch(spark, tmp_path, job):
     day = dt.datetime(2022, 5, 1)
     lines(spark, [(c, f"{c}", day) for c in range(1, 7)]).repartition(6, "customer_id").write.option(
